@@ -398,3 +398,12 @@ def pgm_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Plain PGM texts parsed into grey images; unparsable files quarantined."""
     out = _run(spark, "pgm_ingest", pgm.pgm_ingest, _table(spark, root, "pgm_texts"))
     return spark.read.parquet(out)
+
+
+# ---- reference SQL ----------------------------------------------------------------------------
+
+def reference_sql(name: str) -> str:
+    """DuckDB SQL (in ``plans/sql/<name>.sql``) stating what a query returns over the same tables."""
+    import importlib.resources
+
+    return (importlib.resources.files("tessera.plans") / "sql" / f"{name}.sql").read_text()
