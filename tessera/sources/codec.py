@@ -187,7 +187,7 @@ def parse_pgm_text(buf: bytes) -> np.ndarray:
         raise Undecodable("pgm: wrong number of samples")
     values = []
     for t in samples:
-        if not _DECIMAL.fullmatch(t) or len(t) > 3 or int(t) > 255:
+        if not _DECIMAL.fullmatch(t) or int(t) > 255:
             raise Undecodable("pgm: sample out of range")
         values.append(int(t))
     return np.asarray(values, dtype=np.uint8).reshape(height, width, 1)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import functools
 
+import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,6 +33,51 @@ def read_binary_files(spark: SparkSession, path: str, glob: str | None = None,
     return reader.load(path)
 
 
+@functools.lru_cache(maxsize=None)
+def _bgr_udf():
+    @F.arrow_udf("binary")
+    def bgr(arr: pa.Array) -> pa.Array:
+        out = []
+        for _, _, c, px in arrowio.image_rows(arr):
+            if px is None:
+                out.append(None)
+            elif c == 1:
+                out.append(np.repeat(px, 3, axis=2))
+            else:
+                out.append(px[:, :, :3])
+        return arrowio.binary_array(out)
+    return bgr
+
+
+def read_images(spark: SparkSession, path: str, on_invalid: str = "drop",
+                glob: str | None = None) -> DataFrame:
+    """Images under ``path`` decoded by Spark's image source, as (image_id, image) in 8-bit BGR.
+
+    Grey images repeat into three channels and alpha is dropped, so every
+    row has mode 16.  Files that do not decode (dimensions -1) are dropped,
+    or fail the job with ``on_invalid='error'``.  ``image_id`` is the file
+    URI as the image source reports it.
+    """
+    if on_invalid not in ("drop", "error"):
+        raise ValueError("on_invalid must be 'drop' or 'error'")
+    reader = spark.read.format("image").option("dropInvalid", "false")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    raw = reader.load(path)
+    img = F.col("image")
+    bad = (img["height"] < 0) | (img["width"] < 0) | (img["mode"] < 0)
+    if on_invalid == "error":
+        raw = raw.withColumn("image", F.when(bad, F.raise_error(F.concat(
+            F.lit("undecodable image: "), img["origin"]))).otherwise(img))
+    else:
+        raw = raw.where(~bad)
+    src = F.struct(img["height"].alias("height"), img["width"].alias("width"),
+                   img["nChannels"].alias("nChannels"), img["data"].alias("data"))
+    return raw.select(img["origin"].alias("image_id"), F.struct(
+        img["origin"].alias("origin"), img["height"].alias("height"), img["width"].alias("width"),
+        F.lit(3).alias("nChannels"), F.lit(16).alias("mode"), _bgr_udf()(src).alias("data")).alias("image"))
+
+
 def file_name(path: Column | str) -> Column:
     """The part of a path after its last '/'."""
     path = F.col(path) if isinstance(path, str) else path

@@ -16,7 +16,6 @@ from tessera import schema
 _COMMENT = "#[^\\n\\r]*"
 _SEPARATORS = "[ \\t\\n\\r\\x0B\\f]+"
 _DECIMAL = "^[0-9]+$"
-_SAMPLE = "^[0-9]{1,3}$"
 
 
 def _tokens(text: Column) -> Column:
@@ -33,7 +32,8 @@ def parse_pgm(texts: DataFrame, text_col: str = "text") -> DataFrame:
     width, height, maxval = nums
     n_samples = F.greatest(n - 4, F.lit(0))
     samples = F.slice(toks, 5, n_samples)
-    samples_ok = F.forall(samples, lambda s: s.rlike(_SAMPLE) & (s.try_cast("int") <= 255))
+    samples_ok = F.forall(samples, lambda s: s.rlike(_DECIMAL)
+                          & F.coalesce(s.try_cast("int") <= 255, F.lit(False)))
     reason = (F.when(F.col(text_col).isNull(), "null text")
               .when(n == 0, "empty")
               .when(F.element_at(toks, 1) != "P2", "bad magic")

@@ -1,6 +1,7 @@
 """Decoding of landing files: PNG, binary and plain PGM, and what must not decode."""
 
 import datetime
+import os
 import random
 
 import pytest
@@ -114,3 +115,24 @@ def test_plain_pgm_parsing(spark):
     assert reasons["c"] == "maxval is not 255" and reasons["h"] == "null text"
     assert reasons["d"] == reasons["e"] == "wrong number of samples"
     assert reasons["i"] == "sample out of range" and reasons["f"] == "bad magic"
+
+
+def test_read_images_forces_bgr(spark, tmp_path):
+    folder = tmp_path / "imgs"
+    folder.mkdir()
+    (folder / "rgb.png").write_bytes(png(1, 1, 2, bytes([10, 20, 30])))
+    (folder / "grey.png").write_bytes(png(1, 1, 0, bytes([7])))
+    (folder / "rgba.png").write_bytes(png(1, 1, 6, bytes([10, 20, 30, 40])))
+    (folder / "note.jpg").write_bytes(b"not an image")
+    got = {os.path.basename(r.image_id): list(r.image.data) for r in landing.read_images(spark, str(folder)).collect()}
+    assert got == {"rgb.png": [30, 20, 10], "grey.png": [7, 7, 7], "rgba.png": [30, 20, 10]}
+    with pytest.raises(Exception):
+        landing.read_images(spark, str(folder), on_invalid="error").collect()
+
+
+def test_long_decimal_samples_parse(spark):
+    df = spark.createDataFrame([("z", "P2 1 1 255 0007"), ("y", "P2 1 1 255 99999999999999999999")],
+                               schema.PGM_TEXTS)
+    got = {r.path: r.data for r in pgm.pgm_images(df).collect()}
+    assert got == {"z": bytes([7])}
+    assert codec.parse_pgm_text(b"P2 1 1 255 0007").reshape(-1).tolist() == [7]
