@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tessera.functions import arrowio, kernels
 
 _TILE_FIELDS = ["tile_row", "tile_col", "y0", "x0", "height", "width",
-                "pad_top", "pad_bottom", "pad_left", "pad_right"]
+                "pad_top", "pad_bottom", "pad_left", "pad_right", "nChannels"]
 _TILE_TYPE = pa.struct([(n, pa.int32()) for n in _TILE_FIELDS] + [("data", pa.binary())])
 _TILE_DDL = "array<struct<" + ",".join(f"{n}:int" for n in _TILE_FIELDS) + ",data:binary>>"
 
@@ -42,7 +42,7 @@ def _split_udf(blocks: int, halo: int):
         datas = []
         offsets = [0]
         mask = []
-        for h, w, _, px in arrowio.image_rows(arr):
+        for h, w, c, px in arrowio.image_rows(arr):
             if px is None:
                 offsets.append(offsets[-1])
                 mask.append(True)
@@ -52,7 +52,7 @@ def _split_udf(blocks: int, halo: int):
                 pt, pb = min(halo, y0), min(halo, h - y1)
                 for j, x0, x1 in kernels.tile_cuts(w, blocks):
                     pl, pr = min(halo, x0), min(halo, w - x1)
-                    for name, v in zip(_TILE_FIELDS, (i, j, y0, x0, y1 - y0, x1 - x0, pt, pb, pl, pr)):
+                    for name, v in zip(_TILE_FIELDS, (i, j, y0, x0, y1 - y0, x1 - x0, pt, pb, pl, pr, c)):
                         cols[name].append(v)
                     datas.append(px[y0 - pt:y1 + pb, x0 - pl:x1 + pr])
             offsets.append(len(datas))
@@ -76,9 +76,10 @@ def split_tiles(images: DataFrame, blocks: int = 8, halo: int = 0, key: str = "i
     img = F.col(image_col)
     src = F.struct(img["height"].alias("height"), img["width"].alias("width"),
                    img["nChannels"].alias("nChannels"), img["data"].alias("data"))
-    return (images.select(key, img["nChannels"].alias("nChannels"),
-                          F.inline(_split_udf(int(blocks), int(halo))(src)))
-            .select(key, *_TILE_FIELDS, "nChannels", "data"))
+    # The tile struct carries everything downstream needs, so the exploded
+    # rows do not drag the whole image along.
+    return (images.select(key, F.inline(_split_udf(int(blocks), int(halo))(src)))
+            .select(key, *_TILE_FIELDS, "data"))
 
 
 def tile_image(tiles: DataFrame | None = None) -> Column:

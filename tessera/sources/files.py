@@ -171,9 +171,14 @@ def _status_udf():
 
 
 def decode_image(content: Column | str) -> Column:
-    """Struct (height, width, data, error): BGR pixels, or the reason it did not decode."""
+    """Struct (height, width, data, error): BGR pixels, or the reason it did not decode.
+
+    Marked non-deterministic only so that the optimizer evaluates it once:
+    otherwise a filter on ``error`` would be pushed below the projection and
+    decode every file twice.
+    """
     content = F.col(content) if isinstance(content, str) else content
-    return _decode_udf()(content)
+    return _decode_udf().asNondeterministic()(content)
 
 
 def undecodable_reason(content: Column | str) -> Column:
