@@ -174,13 +174,30 @@ def _assemble_udf():
     return assemble
 
 
+def group_tiles(tiles: DataFrame, key: str = "image_id") -> DataFrame:
+    """(key, tiles): the tiles of each image collected into one array, in any order.
+
+    The result is hash-partitioned by key, so it joins with other tables
+    keyed the same way without another exchange.
+    """
+    parts = F.collect_list(F.struct("y0", "x0", "height", "width", "nChannels", "data"))
+    return tiles.groupBy(key).agg(parts.alias("tiles"))
+
+
+def assembled(tiles_col: Column | str) -> Column:
+    """Struct (height, width, nChannels, data) placing an array of tiles by (y0, x0).
+
+    Fails on a missing or repeated tile.
+    """
+    tiles_col = F.col(tiles_col) if isinstance(tiles_col, str) else tiles_col
+    return _assemble_udf()(tiles_col)
+
+
 def assemble_tiles(tiles: DataFrame, key: str = "image_id") -> DataFrame:
     """Group tiles by key and place each at (y0, x0); fail on a missing or repeated tile.
 
     Returns key, height, width, nChannels, data.  Tiles may arrive in any
     order; the shuffle moves only tile cores (crop halos first).
     """
-    parts = F.collect_list(F.struct("y0", "x0", "height", "width", "nChannels", "data"))
-    return (tiles.groupBy(key).agg(parts.alias("tiles"))
-            .select(key, _assemble_udf()(F.col("tiles")).alias("img"))
+    return (group_tiles(tiles, key).select(key, assembled("tiles").alias("img"))
             .select(key, "img.height", "img.width", "img.nChannels", "img.data"))

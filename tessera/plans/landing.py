@@ -54,6 +54,16 @@ def gray_frames(frames: DataFrame, key: str = "path") -> DataFrame:
                          .alias("image"))
 
 
+def filtered_cores(frames: DataFrame, fn, blocks: int = 8, halo: int = 0, key: str = "path",
+                   partitions: int | None = None) -> DataFrame:
+    """Split, filter every tile with ``fn`` (an image column function) and crop the halos."""
+    tiles = T.split_tiles(frames, blocks=blocks, halo=halo, key=key)
+    tiles = T.map_tiles(tiles, fn, partitions=partitions, key=key)
+    if halo:
+        return T.crop_halo(tiles)
+    return tiles.drop("pad_top", "pad_bottom", "pad_left", "pad_right")
+
+
 def tiled_filter(frames: DataFrame, fn, blocks: int = 8, halo: int = 0, key: str = "path",
                  partitions: int | None = None) -> DataFrame:
     """Split, filter every tile with ``fn`` (an image column function), crop, reassemble.
@@ -61,12 +71,7 @@ def tiled_filter(frames: DataFrame, fn, blocks: int = 8, halo: int = 0, key: str
     Returns key, height, width, nChannels, data.  With ``halo`` equal to the
     filter's radius the result equals filtering the whole image.
     """
-    tiles = T.split_tiles(frames, blocks=blocks, halo=halo, key=key)
-    tiles = T.map_tiles(tiles, fn, partitions=partitions, key=key)
-    if halo:
-        cores = T.crop_halo(tiles)
-    else:
-        cores = tiles.drop("pad_top", "pad_bottom", "pad_left", "pad_right")
+    cores = filtered_cores(frames, fn, blocks, halo, key, partitions)
     return T.assemble_tiles(cores, key=key)
 
 

@@ -121,22 +121,28 @@ def map_tiles(spark: SparkSession, root: str) -> DataFrame:
     return out.drop("pad_top", "pad_bottom", "pad_left", "pad_right")
 
 
-def _seam_diff(frames: DataFrame, fn, radius: int, blocks: int = 8) -> DataFrame:
-    """Whole-image result versus tile-by-tile result, joined by image."""
+def _seam_diff(frames: DataFrame, fn, blocks: int = 8) -> DataFrame:
+    """Whole-image result versus tile-by-tile result, per image.
+
+    The distinct images and the regrouped tile cores are both
+    hash-partitioned by image_id, so they are joined before any Python
+    step, without a further exchange and without broadcasting either side;
+    the whole-image filter, the reassembly and the comparison then run on
+    the joined rows.
+    """
     distinct = images.distinct_images(frames)
-    whole = distinct.select("image_id", F.col("image.height").alias("height"),
-                            F.col("image.width").alias("width"),
-                            F.col("image.nChannels").alias("nChannels"),
-                            fn(F.col("image")).alias("a"))
-    tiled = landing.tiled_filter(distinct, fn, blocks, 0, key="image_id").select(
-        "image_id", F.col("data").alias("b"))
-    return whole.join(tiled, "image_id").select(
-        "image_id", "height", "width", "nChannels", imgf.count_differing("a", "b").alias("differing"))
+    grouped = T.group_tiles(landing.filtered_cores(distinct, fn, blocks, 0, key="image_id"))
+    joined = distinct.join(grouped.hint("merge"), "image_id")
+    return joined.select("image_id", F.col("image.height").alias("height"),
+                         F.col("image.width").alias("width"),
+                         F.col("image.nChannels").alias("nChannels"),
+                         imgf.count_differing(fn(F.col("image")), T.assembled("tiles")["data"])
+                         .alias("differing"))
 
 
 def median_seam_diff(spark: SparkSession, root: str) -> DataFrame:
     """Per image: samples where the tiled 13×13 median (no margins) departs from the whole-image one."""
-    d = _seam_diff(_frames(spark, root), lambda img: imgf.median_filter(img, 13), 6)
+    d = _seam_diff(_frames(spark, root), lambda img: imgf.median_filter(img, 13))
     return d.select("image_id", (F.col("height").cast("long") * F.col("width") * F.col("nChannels"))
                     .alias("samples"), "differing")
 
@@ -144,7 +150,7 @@ def median_seam_diff(spark: SparkSession, root: str) -> DataFrame:
 def edge_seam_diff(spark: SparkSession, root: str) -> DataFrame:
     """Per image: pixels where the tiled 7×7 edge map (no margins) departs from the whole-image one."""
     grey = landing.gray_frames(images.distinct_images(_frames(spark, root)), key="image_id")
-    d = _seam_diff(grey, lambda img: imgf.edge_map(img, 7, 250), 3)
+    d = _seam_diff(grey, lambda img: imgf.edge_map(img, 7, 250))
     return d.select("image_id", (F.col("height").cast("long") * F.col("width")).alias("pixels"),
                     "differing")
 

@@ -177,3 +177,21 @@ def test_checksums_and_profile(spark, made):
     assert prof[None].images == 1 and prof[None].min_height is None
     assert prof[-1].min_height == -1
     assert sum(r.images for r in prof.values()) == len(SIZES) + 2
+
+
+def test_seam_diffs_match_definition(spark, made):
+    from tessera.plans import tables
+
+    df, rows = made
+    got = {r.image_id: r for r in tables._seam_diff(df, lambda img: imgf.median_filter(img, 13)).collect()}
+    for key, (_, h, w, c, _, data) in _by_id(rows).items():
+        a = brute.median(data, h, w, c, 13)
+        b = brute.tiled(data, h, w, c, 8, lambda t, th, tw: brute.median(t, th, tw, c, 13))
+        assert got[key].differing == sum(x != y for x, y in zip(a, b))
+    grey = landing.gray_frames(ops.distinct_images(df), key="image_id")
+    got = {r.image_id: r.differing for r in tables._seam_diff(grey, lambda img: imgf.edge_map(img, 7, 250)).collect()}
+    for key, (_, h, w, c, _, data) in _by_id(rows).items():
+        g = brute.gray(data, h, w, c)
+        a = brute.edges(g, h, w, 7, 250)
+        b = brute.tiled(g, h, w, 1, 8, lambda t, th, tw: brute.edges(t, th, tw, 7, 250))
+        assert got[key] == sum(x != y for x, y in zip(a, b))
