@@ -26,6 +26,9 @@ RECOMMENDED_CONF = {
     # spread over the cores instead of coalescing them into one task.
     "spark.sql.adaptive.coalescePartitions.parallelismFirst": "true",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    # Streaming state (seen line keys, running counts) can outgrow memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

@@ -8,6 +8,7 @@ width·height decimal samples in 0..255.  Samples become one byte each.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,11 +65,14 @@ def pgm_images(texts: DataFrame) -> DataFrame:
 def pgm_ingest(texts: DataFrame, output: str, quarantine: str | None = None) -> None:
     """Write parsed grey images keyed by path; files that do not parse go to quarantine."""
     texts = schema.check_schema(texts, schema.PGM_TEXTS, "pgm_texts").dropDuplicates(["path"])
-    parsed = parse_pgm(texts)
-    parsed.where(F.col("reason").isNull()).select("path", "height", "width", "data") \
-        .write.mode("errorifexists").parquet(output)
-    parsed.where(F.col("reason").isNotNull()).select("path", "reason") \
-        .write.mode("errorifexists").parquet(quarantine or output + "_quarantine")
+    parsed = parse_pgm(texts).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        parsed.where(F.col("reason").isNull()).select("path", "height", "width", "data") \
+            .write.mode("errorifexists").parquet(output)
+        parsed.where(F.col("reason").isNotNull()).select("path", "reason") \
+            .write.mode("errorifexists").parquet(quarantine or output + "_quarantine")
+    finally:
+        parsed.unpersist()
 
 
 def read_pgm(spark, path: str) -> DataFrame:
