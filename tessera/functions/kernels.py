@@ -174,6 +174,20 @@ def tile_cuts(n: int, blocks: int) -> list[tuple[int, int]]:
     return [(i, edges[i], edges[i + 1]) for i in range(blocks) if edges[i + 1] > edges[i]]
 
 
+def split_image(px: np.ndarray, blocks: int, halo: int = 0):
+    """Tiles of an H×W×C image: (i, j, y0, x0, height, width, pads, view) per non-empty cell.
+
+    ``pads`` is (top, bottom, left, right), each at most ``halo`` and stopping
+    at the image border; ``view`` holds the core plus its pads.
+    """
+    h, w = px.shape[:2]
+    for i, y0, y1 in tile_cuts(h, blocks):
+        pt, pb = min(halo, y0), min(halo, h - y1)
+        for j, x0, x1 in tile_cuts(w, blocks):
+            pl, pr = min(halo, x0), min(halo, w - x1)
+            yield i, j, y0, x0, y1 - y0, x1 - x0, (pt, pb, pl, pr), px[y0 - pt:y1 + pb, x0 - pl:x1 + pr]
+
+
 def gaussian_window(size: int = 64, sigma: float = 10.0) -> np.ndarray:
     """Unit-L2-norm Gaussian window centred on pixel size div 2, flattened row-major."""
     c = size // 2

@@ -48,13 +48,10 @@ def _split_udf(blocks: int, halo: int):
                 mask.append(True)
                 continue
             mask.append(False)
-            for i, y0, y1 in kernels.tile_cuts(h, blocks):
-                pt, pb = min(halo, y0), min(halo, h - y1)
-                for j, x0, x1 in kernels.tile_cuts(w, blocks):
-                    pl, pr = min(halo, x0), min(halo, w - x1)
-                    for name, v in zip(_TILE_FIELDS, (i, j, y0, x0, y1 - y0, x1 - x0, pt, pb, pl, pr, c)):
-                        cols[name].append(v)
-                    datas.append(px[y0 - pt:y1 + pb, x0 - pl:x1 + pr])
+            for i, j, y0, x0, th, tw, pads, view in kernels.split_image(px, blocks, halo):
+                for name, v in zip(_TILE_FIELDS, (i, j, y0, x0, th, tw, *pads, c)):
+                    cols[name].append(v)
+                datas.append(view)
             offsets.append(len(datas))
         children = [pa.array(cols[n], pa.int32()) for n in _TILE_FIELDS] + [arrowio.binary_array(datas)]
         tiles = pa.StructArray.from_arrays(children, fields=list(_TILE_TYPE))

@@ -39,3 +39,19 @@ def test_word_count_has_no_python_and_combines_per_task(spark, sf001):
     plan = _plan(counts)
     assert "Python" not in plan
     assert plan.count("HashAggregate") >= 2
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf001):
+    lines = spark.read.parquet(os.path.join(sf001, "text_lines.parquet"))
+    frames = spark.read.parquet(os.path.join(sf001, "image_frames.parquet"))
+    base_words = sorted(words.word_count(lines).collect())
+    base_sums = sorted(images.image_checksums(frames).collect())
+    base_tiles = sorted((r.image_id, r.data) for r in tables.assemble_tiles(spark, sf001).collect())
+    for n in (1, 3, 13):
+        assert sorted(words.word_count(lines.repartition(n)).collect()) == base_words
+        assert sorted(images.image_checksums(frames.repartition(n)).collect()) == base_sums
+    tiles = tables.split_tiles(spark, sf001)
+    from tessera.operators import tiles as T
+
+    again = sorted((r.image_id, r.data) for r in T.assemble_tiles(tiles.repartition(5)).collect())
+    assert again == base_tiles
