@@ -108,9 +108,8 @@ def crop_halo(spark: SparkSession, root: str) -> DataFrame:
 
 
 def assemble_tiles(spark: SparkSession, root: str) -> DataFrame:
-    """Tiles of every image, reshuffled, put back together by position."""
-    tiles = split_tiles(spark, root).repartition(8, "tile_row", "tile_col")
-    return T.assemble_tiles(tiles)
+    """Tiles of every image put back together by position (tile order does not matter)."""
+    return T.assemble_tiles(split_tiles(spark, root))
 
 
 def map_tiles(spark: SparkSession, root: str) -> DataFrame:

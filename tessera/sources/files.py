@@ -25,12 +25,14 @@ def read_binary_files(spark: SparkSession, path: str, glob: str | None = None,
                       recursive: bool = True) -> DataFrame:
     """Files under ``path`` as (path, modification_time, length, content).
 
-    ``glob`` filters file names during listing, before any byte is read.
+    ``glob`` filters file names during listing, before any byte is read;
+    content is read lazily, so jobs that never touch it never read it.
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower())
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    return reader.load(path)
+    return reader.load(path).select("path", F.col("modificationTime").alias("modification_time"),
+                                    "length", "content")
 
 
 @functools.lru_cache(maxsize=None)

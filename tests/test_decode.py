@@ -136,3 +136,17 @@ def test_long_decimal_samples_parse(spark):
     got = {r.path: r.data for r in pgm.pgm_images(df).collect()}
     assert got == {"z": bytes([7])}
     assert codec.parse_pgm_text(b"P2 1 1 255 0007").reshape(-1).tolist() == [7]
+
+
+def test_binary_file_listing_feeds_the_jobs(spark, tmp_path):
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    (folder / "a.png").write_bytes(png(2, 1, 2, bytes([1, 2, 3, 4, 5, 6])))
+    (folder / "b.txt").write_bytes(b"note")
+    files = landing.read_binary_files(spark, str(folder))
+    assert files.columns == ["path", "modification_time", "length", "content"]
+    out = str(tmp_path / "decoded")
+    landing.decode_image_files(files, out)
+    got = spark.read.parquet(out).collect()
+    assert len(got) == 1 and got[0].data == bytes([3, 2, 1, 6, 5, 4])
+    assert [r.path for r in landing.select_files_by_glob(files, "*.png").collect()] == [got[0].path]
