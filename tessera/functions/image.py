@@ -247,3 +247,18 @@ def count_differing(a, b) -> Column:
     a = F.col(a) if isinstance(a, str) else a
     b = F.col(b) if isinstance(b, str) else b
     return _diff_udf()(F.struct(a.alias("a"), b.alias("b")))
+
+
+@functools.lru_cache(maxsize=None)
+def _count_udf(value: int):
+    @F.arrow_udf("bigint")
+    def count_value(arr: pa.Array) -> pa.Array:
+        return pa.array([None if v is None else int(np.count_nonzero(v == value))
+                         for v in arrowio.binary_views(arr)], pa.int64())
+    return count_value
+
+
+def count_byte(data, value: int) -> Column:
+    """Number of bytes equal to ``value`` in a binary column."""
+    data = F.col(data) if isinstance(data, str) else data
+    return _count_udf(int(value))(data)

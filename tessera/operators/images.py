@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions import image as imgf
@@ -80,3 +80,27 @@ def edge_images(frames: DataFrame, k: int = 3, threshold: int = 50, key: str = "
     return distinct_images(frames, key).select(
         key, F.col("image.height").alias("height"), F.col("image.width").alias("width"),
         imgf.edge_map("image", k, threshold).alias("edges"))
+
+
+def folder_of(origin) -> Column:
+    """The folder part of a file URI: everything before its last '/'."""
+    origin = F.col(origin) if isinstance(origin, str) else origin
+    return F.regexp_extract(origin, r"^(.*)/[^/]*$", 1)
+
+
+def edge_density_by_folder(frames: DataFrame, k: int = 3, threshold: int = 50,
+                           key: str = "image_id") -> DataFrame:
+    """Per source folder: images, pixels, edge pixels (black in the edge map) and their share.
+
+    Edge counts are reduced to two integers per image before any shuffle;
+    the per-folder sums are partial per task, so a folder holding a large
+    share of the images costs no more in the shuffle than a small one.
+    """
+    per_image = decoded_images(frames).select(
+        key, folder_of(F.col("image.origin")).alias("folder"),
+        (F.col("image.height").cast("long") * F.col("image.width")).alias("pixels"),
+        imgf.count_byte(imgf.edge_map("image", k, threshold), 0).alias("edge_pixels"))
+    return (per_image.dropDuplicates([key]).groupBy("folder")
+            .agg(F.count(F.lit(1)).alias("images"), F.sum("pixels").alias("pixels"),
+                 F.sum("edge_pixels").alias("edge_pixels"))
+            .withColumn("edge_fraction", F.col("edge_pixels") / F.col("pixels")))

@@ -88,6 +88,11 @@ def image_frames_profile(spark: SparkSession, root: str) -> DataFrame:
     return images.frames_profile(_frames(spark, root))
 
 
+def edge_density_by_folder(spark: SparkSession, root: str) -> DataFrame:
+    """Share of edge pixels (3×3 Sobel, threshold 50) per source folder of the decoded images."""
+    return images.edge_density_by_folder(_frames(spark, root), 3, 50)
+
+
 def _split(spark, root, halo):
     return T.split_tiles(images.distinct_images(_frames(spark, root)), blocks=8, halo=halo)
 

@@ -195,3 +195,15 @@ def test_seam_diffs_match_definition(spark, made):
         a = brute.edges(g, h, w, 7, 250)
         b = brute.tiled(g, h, w, 1, 8, lambda t, th, tw: brute.edges(t, th, tw, 7, 250))
         assert got[key] == sum(x != y for x, y in zip(a, b))
+
+
+def test_edge_density_by_folder(spark, made):
+    df, rows = made
+    got = {r.folder: r for r in ops.edge_density_by_folder(df).collect()}
+    src = _by_id(rows)
+    edges = sum(brute.edges(brute.gray(d, h, w, c), h, w, 3, 50).count(0) for _, h, w, c, _, d in src.values())
+    pixels = sum(h * w for _, h, w, c, _, d in src.values())
+    assert set(got) == {"file:///made/up"}
+    r = got["file:///made/up"]
+    assert (r.images, r.pixels, r.edge_pixels) == (len(src), pixels, edges)
+    assert r.edge_fraction == edges / pixels
