@@ -116,3 +116,29 @@ def test_image_scatter_sums_to_scatter_matrix(spark, sf001, expected):
         S[r.row] = r.values
     assert per_image.where(F.col("row") == 0).count() == len(ids)
     np.testing.assert_allclose(S, expected["S"], rtol=1e-6, atol=1e-9 * np.max(np.diag(expected["S"])))
+
+
+def test_weighting_and_centring_separately(spark, sf001, expected):
+    w = {(r.image_id, r.grid_x, r.grid_y): r.patch for r in tables.gaussian_weight(spark, sf001).collect()}
+    c = {(r.image_id, r.grid_x, r.grid_y): r.patch for r in tables.center_patches(spark, sf001).collect()}
+    assert len(w) == len(c) == 100 * len(expected["pats"])
+    total = np.zeros(4096)
+    for (key, i, j), p in c.items():
+        _, _, raw = expected["pats"][key][(i, j)]
+        np.testing.assert_allclose(p, raw - expected["mean"], rtol=1e-9, atol=1e-12)
+        np.testing.assert_allclose(w[(key, i, j)], raw * expected["w"], rtol=1e-9)
+        total += np.asarray(p)
+    np.testing.assert_allclose(total, 0, atol=1e-9)
+
+
+def test_luma(spark, sf001):
+    rows = pq.read_table(os.path.join(sf001, "float_bundle.parquet")).to_pylist()
+    got = {r.image_id: r for r in tables.to_luma(spark, sf001).collect()}
+    for r in rows:
+        ras, cs = r["raster"], r["header"]["color_space"]
+        if ras is None or cs not in ("RGB", "LUM"):
+            assert r["image_id"] not in got
+            continue
+        v = np.asarray(ras["values"])
+        exp = v if cs == "LUM" else 0.299 * v[0::3] + 0.587 * v[1::3] + 0.114 * v[2::3]
+        np.testing.assert_allclose(got[r["image_id"]].values, exp, rtol=1e-9)
