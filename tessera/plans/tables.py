@@ -32,6 +32,7 @@ UPSERT_CUTOFF = datetime.datetime(2026, 7, 1, tzinfo=datetime.timezone.utc)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    session.ship_package(spark)
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 

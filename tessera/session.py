@@ -53,3 +53,40 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint root for one run of ``name``."""
     return f"{checkpoint_root(spark)}/tessera/{name}-{uuid.uuid4().hex}"
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on the Python workers of the session, once.
+
+    Nothing to do when workers already import it (installed, or submitted
+    with ``--py-files``).  Otherwise the package's modules are zipped on the
+    driver and added with ``addPyFile``, which Spark distributes.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    import tessera
+
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    base = os.path.dirname(os.path.abspath(tessera.__file__))
+    if not os.path.isdir(base):
+        _SHIPPED.add(key)
+        return
+    folder = tempfile.mkdtemp(prefix="tessera-package-")
+    path = os.path.join(folder, "tessera.zip")
+    root = os.path.dirname(base)
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as zf:
+        for dirpath, _, names in os.walk(base):
+            for name in names:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(dirpath, name)
+                    zf.write(full, os.path.relpath(full, root))
+    sc.addPyFile(path)
+    _SHIPPED.add(key)
