@@ -51,14 +51,16 @@ def _bgr_udf():
     return bgr
 
 
-def read_images(spark: SparkSession, path: str, on_invalid: str = "drop",
+def read_images(spark: SparkSession, path: str, color: bool = True, on_invalid: str = "drop",
                 glob: str | None = None) -> DataFrame:
-    """Images under ``path`` decoded by Spark's image source, as (image_id, image) in 8-bit BGR.
-
-    Grey images repeat into three channels and alpha is dropped, so every
-    row has mode 16.  Files that do not decode (dimensions -1) are dropped,
-    or fail the job with ``on_invalid='error'``.  ``image_id`` is the file
-    URI as the image source reports it.
+    """Images under ``path`` decoded by Spark's image source, as (image_id, image).
+
+    With ``color`` every image is 8-bit BGR: grey repeats into three
+    channels and alpha is dropped (mode 16).  Without it every image is
+    8-bit grey (mode 0) with the fixed-point weights of ``to_gray``.  Files
+    that do not decode (dimensions -1) are dropped, or fail the job with
+    ``on_invalid='error'``.  ``image_id`` is the file URI as the image
+    source reports it.
     """
     if on_invalid not in ("drop", "error"):
         raise ValueError("on_invalid must be 'drop' or 'error'")
@@ -75,9 +77,15 @@ def read_images(spark: SparkSession, path: str, on_invalid: str = "drop",
         raw = raw.where(~bad)
     src = F.struct(img["height"].alias("height"), img["width"].alias("width"),
                    img["nChannels"].alias("nChannels"), img["data"].alias("data"))
+    if color:
+        channels, mode, data = 3, 16, _bgr_udf()(src)
+    else:
+        from tessera.functions.image import to_gray
+
+        channels, mode, data = 1, 0, to_gray(src)
     return raw.select(img["origin"].alias("image_id"), F.struct(
         img["origin"].alias("origin"), img["height"].alias("height"), img["width"].alias("width"),
-        F.lit(3).alias("nChannels"), F.lit(16).alias("mode"), _bgr_udf()(src).alias("data")).alias("image"))
+        F.lit(channels).alias("nChannels"), F.lit(mode).alias("mode"), data.alias("data")).alias("image"))
 
 
 def file_name(path: Column | str) -> Column:

@@ -150,3 +150,12 @@ def test_binary_file_listing_feeds_the_jobs(spark, tmp_path):
     got = spark.read.parquet(out).collect()
     assert len(got) == 1 and got[0].data == bytes([3, 2, 1, 6, 5, 4])
     assert [r.path for r in landing.select_files_by_glob(files, "*.png").collect()] == [got[0].path]
+
+
+def test_read_images_grey(spark, tmp_path):
+    folder = tmp_path / "grey"
+    folder.mkdir()
+    (folder / "rgb.png").write_bytes(png(1, 1, 2, bytes([10, 20, 30])))
+    row = landing.read_images(spark, str(folder), color=False).first()
+    assert (row.image.nChannels, row.image.mode) == (1, 0)
+    assert list(row.image.data) == [(1868 * 30 + 9617 * 20 + 4899 * 10 + 8192) >> 14]

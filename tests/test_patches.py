@@ -142,3 +142,16 @@ def test_luma(spark, sf001):
         v = np.asarray(ras["values"])
         exp = v if cs == "LUM" else 0.299 * v[0::3] + 0.587 * v[1::3] + 0.114 * v[2::3]
         np.testing.assert_allclose(got[r["image_id"]].values, exp, rtol=1e-9)
+
+
+def test_column_weight_and_table_centring_in_the_jvm(spark, sf001, expected):
+    kept = P.kept_images(spark.read.parquet(os.path.join(sf001, "float_bundle.parquet")))
+    pats = P.extract_patches(kept)
+    weighted = {(r.image_id, r.grid_x, r.grid_y): r.w for r in
+                pats.select("image_id", "grid_x", "grid_y", P.gaussian_weight("patch").alias("w")).collect()}
+    centred = {(r.image_id, r.grid_x, r.grid_y): r.patch for r in
+               P.center_patch_table(pats, P.mean_patch(kept)).collect()}
+    for (key, i, j), w in weighted.items():
+        _, _, raw = expected["pats"][key][(i, j)]
+        np.testing.assert_allclose(w, raw * expected["w"], rtol=1e-9)
+        np.testing.assert_allclose(centred[(key, i, j)], raw - expected["mean"], rtol=1e-9, atol=1e-12)
