@@ -142,8 +142,3 @@ def double_list_array(chunks: list) -> pa.Array:
     flat = pa.array(np.concatenate(parts) if parts else np.zeros(0), pa.float64())
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), flat,
                                     mask=pa.array(mask) if mask.any() else None)
-
-
-def int32_array(values, mask=None) -> pa.Array:
-    return pa.array(np.asarray(values, dtype=np.int32), pa.int32(),
-                    mask=None if mask is None else np.asarray(mask, dtype=bool))

@@ -53,12 +53,6 @@ def mirror_index(n: int, r: int) -> np.ndarray:
     return np.where(q < n, q, period - q)
 
 
-def as_hwc(data, height: int, width: int, channels: int) -> np.ndarray:
-    """View packed row-major interleaved samples as an H×W×C array."""
-    arr = np.frombuffer(data, dtype=np.uint8) if not isinstance(data, np.ndarray) else data
-    return arr.reshape(height, width, channels)
-
-
 def median_filter(img: np.ndarray, k: int) -> np.ndarray:
     """k×k median of every channel of an H×W×C uint8 image, clamp border."""
     if k % 2 != 1 or k < 1:
@@ -82,8 +76,6 @@ def median_filter(img: np.ndarray, k: int) -> np.ndarray:
 
 def _correlate_separable(padded: np.ndarray, taps_x, taps_y, h: int, w: int) -> np.ndarray:
     """Correlate a padded 2-D array with the outer product taps_y ⊗ taps_x."""
-    kx = len(taps_x)
-    ky = len(taps_y)
     acc_x = np.zeros((padded.shape[0], w), dtype=padded.dtype)
     for j, t in enumerate(taps_x):
         if t:
@@ -92,7 +84,6 @@ def _correlate_separable(padded: np.ndarray, taps_x, taps_y, h: int, w: int) ->
     for i, t in enumerate(taps_y):
         if t:
             out += t * acc_x[i:i + h]
-    assert kx and ky
     return out
 
 

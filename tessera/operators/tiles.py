@@ -79,7 +79,7 @@ def split_tiles(images: DataFrame, blocks: int = 8, halo: int = 0, key: str = "i
             .select(key, *_TILE_FIELDS, "data"))
 
 
-def tile_image(tiles: DataFrame | None = None) -> Column:
+def tile_image() -> Column:
     """The image struct of a tile including its halo, for use with image column functions."""
     return F.struct((F.col("height") + F.col("pad_top") + F.col("pad_bottom")).alias("height"),
                     (F.col("width") + F.col("pad_left") + F.col("pad_right")).alias("width"),

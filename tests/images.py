@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import random
 
-from pyspark.sql import types as T
-
 from tessera import schema
 
 MODES = {1: 0, 3: 16, 4: 24}
