@@ -1,17 +1,24 @@
 -- 3×3 per-channel median of every distinct decoded image; indices clamp at the border.
 WITH d AS (
     SELECT DISTINCT ON (image_id) image_id, image.height AS h, image.width AS w, image.nChannels AS c,
-           regexp_extract_all(hex(image.data), '..') AS hx
+           image.data AS data
     FROM image_frames
     WHERE image IS NOT NULL AND image.mode IN (0, 16, 24) AND image.height >= 1 AND image.width >= 1
+), meta AS (
+    SELECT image_id, h, w, c FROM d
+), b AS (
+    SELECT image_id, unnest(range(octet_length(data))) AS o, unnest(regexp_extract_all(hex(data), '..')) AS hx
+    FROM d
 ), s AS (
-    SELECT image_id, h, w, c, hx, o, o // c // w AS y, (o // c) % w AS x, o % c AS ch
-    FROM d, range(h * w * c) AS t(o)
-), win AS (
+    SELECT image_id, h, w, c, o, ('0x' || hx)::INTEGER AS v FROM b JOIN meta USING (image_id)
+), nb AS (
     SELECT s.image_id, s.h, s.w, s.c, s.o,
-           ('0x' || s.hx[((least(greatest(s.y + dy, 0), s.h - 1) * s.w
-                                       + least(greatest(s.x + dx, 0), s.w - 1)) * s.c + s.ch) + 1])::INTEGER AS v
-    FROM s, range(-1, 2) AS a(dy), range(-1, 2) AS b(dx)
+           (least(greatest(s.o // s.c // s.w + dy, 0), s.h - 1) * s.w
+            + least(greatest((s.o // s.c) % s.w + dx, 0), s.w - 1)) * s.c + s.o % s.c AS src
+    FROM s CROSS JOIN range(-1, 2) AS a(dy) CROSS JOIN range(-1, 2) AS bb(dx)
+), win AS (
+    SELECT nb.image_id, nb.h, nb.w, nb.c, nb.o, n.v
+    FROM nb JOIN s AS n ON n.image_id = nb.image_id AND n.o = nb.src
 ), m AS (
     SELECT image_id, h, w, c, o, quantile_disc(v, 0.5) AS v FROM win GROUP BY image_id, h, w, c, o
 )

@@ -14,6 +14,8 @@ TABLES = ["image_files", "image_frames", "float_bundle", "text_lines", "pgm_text
 def duck(root: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
+    # A reference query must never fill the disk with spill files.
+    con.execute("SET max_temp_directory_size = '4GB'")
     for t in TABLES:
         path = os.path.join(root, f"{t}.parquet")
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
