@@ -55,3 +55,16 @@ def test_ingest_stream_restart(spark, sf001, tmp_out):
     q.awaitTermination()
     got = {r.path: (r.modification_time, r.data) for r in image_table.read_image_table(spark, table).collect()}
     assert got == _decode_all(spark, files, tmp_out)
+
+
+def test_compaction_keeps_the_table(spark, sf001, tmp_out):
+    files = spark.read.parquet(os.path.join(sf001, "image_files.parquet"))
+    table = tmp_out + "/table"
+    image_table.build_and_merge(files, table, tables.UPSERT_CUTOFF)
+    image_table.upsert_image_files(files, table)
+    before = sorted((r.path, r.data) for r in image_table.read_image_table(spark, table).collect())
+    compacted = tmp_out + "/compacted"
+    image_table.compact(spark, table, compacted)
+    after = sorted((r.path, r.data) for r in image_table.read_image_table(spark, compacted).collect())
+    assert before == after
+    assert image_table.read_log(spark, compacted).count() == files.select("path").distinct().count()

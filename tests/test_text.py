@@ -83,3 +83,15 @@ def test_word_count_stream_survives_restart(spark, tmp_out, sf001):
     q = streams.start_word_count_stream(spark, src, table, ckpt)
     q.awaitTermination()
     assert {r.word: r["count"] for r in streams.read_word_counts(spark, table).collect()} == expected
+
+
+def test_head_lines_of_raw_files_in_file_order(spark, tmp_path):
+    from tessera.sources.text import head_lines, read_text_lines
+
+    folder = tmp_path / "texts"
+    folder.mkdir()
+    (folder / "a.txt").write_text("\n".join(f"line {i}" for i in range(1, 2001)) + "\n")
+    got = [r.value for r in head_lines(spark, str(folder / "a.txt"), 5).collect()]
+    assert got == ["line 1", "line 2", "line 3", "line 4", "line 5"]
+    lines = read_text_lines(spark, str(folder))
+    assert lines.count() == 2000 and lines.columns == ["path", "value"]
