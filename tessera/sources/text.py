@@ -30,7 +30,7 @@ def head_of_file(lines: DataFrame, path: str, n: int = 5) -> DataFrame:
     while True:
         cand = rows.orderBy("line_no").limit(m)
         got = cand.dropDuplicates(["line_no"]).orderBy("line_no").limit(n)
-        # One small action per round: candidates are at most m rows.
+        # One small action per attempt: candidates are at most m rows.
         stats = cand.agg(F.count(F.lit(1)).alias("rows"),
                          F.count_distinct("line_no").alias("lines")).first()
         if stats["lines"] >= n or stats["rows"] < m:

@@ -36,6 +36,7 @@ def test_grey_and_alpha():
     assert rgba.reshape(-1).tolist() == [30, 20, 10]
 
 
+# Deliberately broken or unsupported contents, all made up for the test.
 @pytest.mark.parametrize("content", [
     b"",
     b"this is a note, not an image",
@@ -55,6 +56,7 @@ def test_undecodable(content):
 
 
 def test_corrupt_checksum():
+    # A made-up PNG with one byte flipped on purpose.
     good = bytearray(png(3, 3, 2, _rgb(27)))
     good[40] ^= 0xFF
     with pytest.raises(codec.Undecodable):
@@ -67,6 +69,7 @@ def test_pgm_formats():
 
 
 def test_decode_current_versions(spark, tmp_out):
+    # Made-up landing files: rewrites, an exact copy, junk and an empty file.
     t0 = datetime.datetime(2026, 1, 1, tzinfo=datetime.timezone.utc)
     t1 = t0 + datetime.timedelta(days=1)
     old = png(1, 1, 2, bytes([1, 2, 3]))
