@@ -53,6 +53,22 @@ def mirror_index(n: int, r: int) -> np.ndarray:
     return np.where(q < n, q, period - q)
 
 
+# Compare-exchange pairs of a 9-input selection network whose middle output
+# (index 4) is the median (the well-known 19-comparison network).
+_MEDIAN9_NETWORK = ((1, 2), (4, 5), (7, 8), (0, 1), (3, 4), (6, 7), (1, 2), (4, 5), (7, 8),
+                    (0, 3), (5, 8), (4, 7), (3, 6), (1, 4), (2, 5), (4, 7), (4, 2), (6, 4), (4, 2))
+
+
+def _median3(padded: np.ndarray, h: int, w: int) -> np.ndarray:
+    """3×3 median of a padded image with 19 element-wise min/max steps."""
+    p = [padded[dy:dy + h, dx:dx + w] for dy in range(3) for dx in range(3)]
+    for a, b in _MEDIAN9_NETWORK:
+        lo = np.minimum(p[a], p[b])
+        p[b] = np.maximum(p[a], p[b])
+        p[a] = lo
+    return np.ascontiguousarray(p[4])
+
+
 def median_filter(img: np.ndarray, k: int) -> np.ndarray:
     """k×k median of every channel of an H×W×C uint8 image, clamp border."""
     if k % 2 != 1 or k < 1:
@@ -62,6 +78,8 @@ def median_filter(img: np.ndarray, k: int) -> np.ndarray:
         return img.copy()
     r = k // 2
     padded = img[clamp_index(h, r)][:, clamp_index(w, r)]
+    if k == 3:
+        return _median3(padded, h, w)
     out = np.empty_like(img)
     kk = k * k
     mid = kk // 2
