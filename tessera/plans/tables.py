@@ -154,7 +154,8 @@ def median_seam_diff(spark: SparkSession, root: str) -> DataFrame:
 
 def edge_seam_diff(spark: SparkSession, root: str) -> DataFrame:
     """Per image: pixels where the tiled 7×7 edge map (no margins) departs from the whole-image one."""
-    grey = landing.gray_frames(images.distinct_images(_frames(spark, root)), key="image_id")
+    # Grey first: the de-duplication inside the comparison then shuffles one byte per pixel.
+    grey = landing.gray_frames(images.decoded_images(_frames(spark, root)), key="image_id")
     d = _seam_diff(grey, lambda img: imgf.edge_map(img, 7, 250))
     return d.select("image_id", (F.col("height").cast("long") * F.col("width")).alias("pixels"),
                     "differing")
