@@ -262,3 +262,46 @@ def count_byte(data, value: int) -> Column:
     """Number of bytes equal to ``value`` in a binary column."""
     data = F.col(data) if isinstance(data, str) else data
     return _count_udf(int(value))(data)
+
+
+_PADS = ("pad_top", "pad_bottom", "pad_left", "pad_right")
+
+
+@functools.lru_cache(maxsize=None)
+def _core_udf(kind: str, k: int, threshold: int):
+    @F.arrow_udf("binary")
+    def core(arr: pa.Array) -> pa.Array:
+        pads = [arrowio.int_column(f) for f in arrowio.struct_fields(arr, *_PADS)]
+        out = []
+        for i, (_, _, _, px) in enumerate(arrowio.image_rows(arr)):
+            if px is None:
+                out.append(None)
+                continue
+            margin = tuple(int(p[i]) for p in pads)
+            if kind == "median":
+                out.append(kernels.median_filter(px, k, margin))
+            else:
+                out.append(kernels.edge_map(kernels.gray_from_bgr(px), k, threshold, margin))
+        return arrowio.binary_array(out)
+    return core
+
+
+def _with_pads(tile) -> Column:
+    tile = F.col(tile) if isinstance(tile, str) else tile
+    return F.struct(tile["height"].alias("height"), tile["width"].alias("width"),
+                    tile["nChannels"].alias("nChannels"), tile["data"].alias("data"),
+                    *[tile[p].alias(p) for p in _PADS])
+
+
+def median_filter_core(tile, k: int = 3) -> Column:
+    """Median of a tile that carries a halo, computed for its core only (the halo is input).
+
+    ``tile`` is a struct with the full (core plus halo) height and width,
+    nChannels, data and the four pad sizes.
+    """
+    return _core_udf("median", int(k), 0)(_with_pads(tile))
+
+
+def edge_map_core(tile, k: int = 3, threshold: int = 50) -> Column:
+    """Edge map of a tile that carries a halo, computed for its core only."""
+    return _core_udf("edges", int(k), int(threshold))(_with_pads(tile))

@@ -69,18 +69,30 @@ def _median3(padded: np.ndarray, h: int, w: int) -> np.ndarray:
     return np.ascontiguousarray(p[4])
 
 
-def median_filter(img: np.ndarray, k: int) -> np.ndarray:
-    """k×k median of every channel of an H×W×C uint8 image, clamp border."""
+def _span(n: int, lo: int, hi: int, r: int, rule) -> np.ndarray:
+    """Source index for output positions lo .. n-1-hi widened by r, under a border rule."""
+    idx = rule(n, r)
+    return idx[lo:len(idx) - hi]
+
+
+def median_filter(img: np.ndarray, k: int, core=None) -> np.ndarray:
+    """k×k median of every channel of an H×W×C uint8 image, clamp border.
+
+    With ``core = (top, bottom, left, right)`` only the outputs inside that
+    margin are computed (a tile's core), the margin serving as input only.
+    """
     if k % 2 != 1 or k < 1:
         raise ValueError(f"median window must be odd and positive, got {k}")
     h, w, c = img.shape
+    top, bottom, left, right = core or (0, 0, 0, 0)
     if k == 1 or h == 0 or w == 0:
-        return img.copy()
+        return img[top:h - bottom, left:w - right].copy()
     r = k // 2
-    padded = img[clamp_index(h, r)][:, clamp_index(w, r)]
+    padded = img[_span(h, top, bottom, r, clamp_index)][:, _span(w, left, right, r, clamp_index)]
+    h, w = h - top - bottom, w - left - right
     if k == 3:
         return _median3(padded, h, w)
-    out = np.empty_like(img)
+    out = np.empty((h, w, c), dtype=img.dtype)
     kk = k * k
     mid = kk // 2
     rows = max(1, _MEDIAN_STRIP_ELEMENTS // (w * c * kk))
@@ -105,27 +117,31 @@ def _correlate_separable(padded: np.ndarray, taps_x, taps_y, h: int, w: int) ->
     return out
 
 
-def sobel_gradients(gray: np.ndarray, k: int = 3):
+def sobel_gradients(gray: np.ndarray, k: int = 3, core=None):
     """Clamped Sobel gradients (gx, gy) of an H×W uint8 image, mirror border.
 
     A correlation (no kernel flip, no scaling): gx applies the derivative taps
     along x and the smoothing taps along y, gy the reverse.  Both are clamped
-    to 0..255, so negative gradients become 0.
+    to 0..255, so negative gradients become 0.  ``core`` restricts the
+    outputs as in ``median_filter``.
     """
     if k not in SOBEL_TAPS:
         raise ValueError(f"Sobel kernel size must be one of {sorted(SOBEL_TAPS)}, got {k}")
     deriv, smooth = SOBEL_TAPS[k]
     h, w = gray.shape
+    top, bottom, left, right = core or (0, 0, 0, 0)
     r = k // 2
-    padded = gray[mirror_index(h, r)][:, mirror_index(w, r)].astype(np.int32)
+    padded = gray[_span(h, top, bottom, r, mirror_index)][:, _span(w, left, right, r, mirror_index)]
+    padded = padded.astype(np.int32)
+    h, w = h - top - bottom, w - left - right
     gx = _correlate_separable(padded, deriv, smooth, h, w)
     gy = _correlate_separable(padded, smooth, deriv, h, w)
     return (np.clip(gx, 0, 255).astype(np.uint8), np.clip(gy, 0, 255).astype(np.uint8))
 
 
-def edge_map(gray: np.ndarray, k: int = 3, threshold: int = 50) -> np.ndarray:
+def edge_map(gray: np.ndarray, k: int = 3, threshold: int = 50, core=None) -> np.ndarray:
     """255 where the clamped Sobel magnitude is below ``threshold``, else 0."""
-    gx, gy = sobel_gradients(gray, k)
+    gx, gy = sobel_gradients(gray, k, core)
     gx = gx.astype(np.int64)
     gy = gy.astype(np.int64)
     mag2 = gx * gx + gy * gy

@@ -86,6 +86,27 @@ def tile_image() -> Column:
                     F.col("nChannels").alias("nChannels"), F.col("data").alias("data"))
 
 
+def halo_tile() -> Column:
+    """A tile with its halo as one struct: full height and width, channels, data and pads."""
+    return F.struct((F.col("height") + F.col("pad_top") + F.col("pad_bottom")).alias("height"),
+                    (F.col("width") + F.col("pad_left") + F.col("pad_right")).alias("width"),
+                    "nChannels", "data", "pad_top", "pad_bottom", "pad_left", "pad_right")
+
+
+def map_tile_cores(tiles: DataFrame, core_fn: Callable[[Column], Column], partitions: int | None = None,
+                   key: str = "image_id") -> DataFrame:
+    """Filter every tile where only its core is computed and kept: halo in, core out.
+
+    ``core_fn`` takes ``halo_tile()`` and returns the core's bytes, so no
+    work is spent on halo pixels that would be cropped; the pad columns are
+    dropped.  Equivalent to ``map_tiles`` followed by ``crop_halo``.
+    """
+    if partitions:
+        tiles = tiles.repartition(int(partitions), key, "tile_row", "tile_col")
+    return tiles.withColumn("data", core_fn(halo_tile())).drop(
+        "pad_top", "pad_bottom", "pad_left", "pad_right")
+
+
 def map_tiles(tiles: DataFrame, fn: Callable[[Column], Column], partitions: int | None = None,
               key: str = "image_id") -> DataFrame:
     """Apply a size-preserving image column function to every tile (halo included).

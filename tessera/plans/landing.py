@@ -55,9 +55,15 @@ def gray_frames(frames: DataFrame, key: str = "path") -> DataFrame:
 
 
 def filtered_cores(frames: DataFrame, fn, blocks: int = 8, halo: int = 0, key: str = "path",
-                   partitions: int | None = None) -> DataFrame:
-    """Split, filter every tile with ``fn`` (an image column function) and crop the halos."""
+                   partitions: int | None = None, core_fn=None) -> DataFrame:
+    """Split, filter every tile with ``fn`` (an image column function) and crop the halos.
+
+    With ``core_fn`` (a halo-in, core-out column function) halo tiles are
+    filtered for their cores only, which is the crop fused into the filter.
+    """
     tiles = T.split_tiles(frames, blocks=blocks, halo=halo, key=key)
+    if halo and core_fn is not None:
+        return T.map_tile_cores(tiles, core_fn, partitions=partitions, key=key)
     tiles = T.map_tiles(tiles, fn, partitions=partitions, key=key)
     if halo:
         return T.crop_halo(tiles)
@@ -65,13 +71,13 @@ def filtered_cores(frames: DataFrame, fn, blocks: int = 8, halo: int = 0, key: s
 
 
 def tiled_filter(frames: DataFrame, fn, blocks: int = 8, halo: int = 0, key: str = "path",
-                 partitions: int | None = None) -> DataFrame:
+                 partitions: int | None = None, core_fn=None) -> DataFrame:
     """Split, filter every tile with ``fn`` (an image column function), crop, reassemble.
 
     Returns key, height, width, nChannels, data.  With ``halo`` equal to the
     filter's radius the result equals filtering the whole image.
     """
-    cores = filtered_cores(frames, fn, blocks, halo, key, partitions)
+    cores = filtered_cores(frames, fn, blocks, halo, key, partitions, core_fn)
     return T.assemble_tiles(cores, key=key)
 
 
@@ -79,7 +85,8 @@ def median_tiled_images(files: DataFrame, k: int = 13, blocks: int = 8, halo: bo
                         partitions: int | None = None) -> DataFrame:
     """(path, height, width, data): tiled k×k median; seamless when ``halo``."""
     out = tiled_filter(decoded_frames(files), lambda img: imgf.median_filter(img, k), blocks,
-                       k // 2 if halo else 0, partitions=partitions)
+                       k // 2 if halo else 0, partitions=partitions,
+                       core_fn=lambda tile: imgf.median_filter_core(tile, k))
     return out.select("path", "height", "width", "data")
 
 
@@ -88,7 +95,8 @@ def edges_tiled_images(files: DataFrame, k: int = 7, threshold: int = 250, block
     """(path, height, width, edges): tiled edge map of the grey image; seamless when ``halo``."""
     grey = gray_frames(decoded_frames(files))
     out = tiled_filter(grey, lambda img: imgf.edge_map(img, k, threshold), blocks,
-                       k // 2 if halo else 0, partitions=partitions)
+                       k // 2 if halo else 0, partitions=partitions,
+                       core_fn=lambda tile: imgf.edge_map_core(tile, k, threshold))
     return out.select("path", "height", "width", F.col("data").alias("edges"))
 
 

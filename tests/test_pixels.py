@@ -207,3 +207,15 @@ def test_edge_density_by_folder(spark, made):
     r = got["file:///made/up"]
     assert (r.images, r.pixels, r.edge_pixels) == (len(src), pixels, edges)
     assert r.edge_fraction == edges / pixels
+
+
+def test_core_only_halo_filters_equal_whole_image(spark, made):
+    df, rows = made
+    distinct = ops.distinct_images(df)
+    tiled = {r.image_id: r.data for r in landing.tiled_filter(
+        distinct, None, 8, 6, key="image_id", core_fn=lambda t: imgf.median_filter_core(t, 13)).collect()}
+    assert tiled == {r.image_id: r.data for r in ops.median_images(df, 13).collect()}
+    grey = landing.gray_frames(distinct, key="image_id")
+    e_tiled = {r.image_id: r.data for r in landing.tiled_filter(
+        grey, None, 8, 1, key="image_id", core_fn=lambda t: imgf.edge_map_core(t, 3, 50)).collect()}
+    assert e_tiled == {r.image_id: r.edges for r in ops.edge_images(df, 3, 50).collect()}
