@@ -61,9 +61,10 @@ _SHIPPED: set = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on the Python workers of the session, once.
 
-    Nothing to do when workers already import it (installed, or submitted
-    with ``--py-files``).  Otherwise the package's modules are zipped on the
-    driver and added with ``addPyFile``, which Spark distributes.
+    The package's modules are zipped on the driver and added with
+    ``addPyFile``, which Spark distributes; when the package is already on
+    the workers (installed, or submitted with ``--py-files``) this is
+    redundant but harmless.
     """
     import os
     import tempfile
