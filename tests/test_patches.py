@@ -155,3 +155,20 @@ def test_column_weight_and_table_centring_in_the_jvm(spark, sf001, expected):
         _, _, raw = expected["pats"][key][(i, j)]
         np.testing.assert_allclose(w, raw * expected["w"], rtol=1e-9)
         np.testing.assert_allclose(centred[(key, i, j)], raw - expected["mean"], rtol=1e-9, atol=1e-12)
+
+
+def test_mean_job_counts_skipped_images(spark, sf001, tmp_out):
+    rows = pq.read_table(os.path.join(sf001, "float_bundle.parquet")).to_pylist()
+    seen = {}
+    for r in rows:
+        seen.setdefault(r["image_id"], r)
+    no_raster = sum(r["raster"] is None for r in seen.values())
+    bad_cs = sum(r["raster"] is not None and r["header"]["color_space"] not in ("RGB", "LUM")
+                 for r in seen.values())
+    small = sum(r["raster"] is not None and r["header"]["color_space"] in ("RGB", "LUM")
+                and (r["raster"]["width"] < 64 or r["raster"]["height"] < 64) for r in seen.values())
+    bundle = spark.read.parquet(os.path.join(sf001, "float_bundle.parquet"))
+    obs = bundle_jobs.run_compute_mean_job(bundle, tmp_out + "/mean")
+    got = obs.get
+    assert (got["skipped_no_raster"], got["skipped_color_space"], got["skipped_size"]) == (no_raster, bad_cs, small)
+    assert got["images"] == len(seen)
