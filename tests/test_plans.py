@@ -55,3 +55,15 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
 
     again = sorted((r.image_id, r.data) for r in T.assemble_tiles(tiles.repartition(5)).collect())
     assert again == base_tiles
+
+
+def test_tiled_jobs_shuffle_once_after_the_version_choice(spark, sf001):
+    from tessera.plans import landing
+
+    files = spark.read.parquet(os.path.join(sf001, "image_files.parquet"))
+    for df in (landing.median_tiled_images(files, 13, 8, True), landing.edges_tiled_images(files, 3, 50, 8, True),
+               landing.median_images(files, 3)):
+        plan = _plan(df)
+        exchanges = plan.count("Exchange hashpartitioning")
+        assert exchanges == (1 if "assemble" not in plan else 2), plan
+        assert plan.count("decode(") == 1
