@@ -12,16 +12,17 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings that suit image workloads: rows are large (an image, or the 100
-# patches of one image, is megabytes), so Arrow batches hold 64 rows and
-# Parquet reader batches 256; AQE coalesces small shuffles and
+# Settings that suit large rows (an image, the 100 patches of one image, or a
+# long text) beside narrow ones: Arrow batches end at 4 MB or 4096 rows, and
+# Parquet reader batches hold 256 rows; AQE coalesces small shuffles and
 # splits skewed ones; the session time zone is UTC.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "64",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "4096",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     "spark.sql.parquet.columnarReaderBatchSize": "256",
     # Pixel work is CPU-bound in Python workers: keep small shuffle outputs
     # spread over the cores instead of coalescing them into one task.
