@@ -52,8 +52,9 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", size_col: str = "words"
     """Decide how often the mix takes each document.
 
     Returns one row per input row: ``id``, ``source``, ``size`` (from ``size_col``, such as the number of words), ``source_size``,
-    ``target`` (the source's), ``copies`` and ``taken`` (``size`` times ``copies``).  A
-    source's taken sizes differ from its target by at most half of one document.
+    ``target`` (the source's), ``taken`` (how much of it the mix takes, repeats counted) and
+    ``copies`` (the same in whole documents, for uses that cannot cut one).  The last
+    document of a source is taken in part, so a source's taken sizes meet its target.
     ``quality_col`` names a positive weight; null and NaN count as 1, and values of 0
     or less put a document last.  Null and negative sizes count as 0, and
     rows of size 0 are never taken; a null source is a
@@ -85,11 +86,12 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", size_col: str = "words"
     blocks = blocks.select("same", "block", F.coalesce(F.sum("block_size").over(ahead), F.lit(0)).alias("ahead"))
     inside = Window.partitionBy("same", "block").orderBy("key", "id", "size").rowsBetween(Window.unboundedPreceding, 0)
     full = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(F.lit(0))
-    middle = F.col("ahead") + F.sum("size").over(inside) - F.col("size") / 2
+    rest = F.col("target") - F.col("full") * F.col("source_size") - F.col("before")
+    part = F.greatest(F.lit(0.0), F.least(F.col("size").cast("double"), rest))
     return (known.join(blocks, ["same", "block"])
-            .withColumn("full", full).withColumn("middle", middle)
-            .withColumn("copies", F.when(F.col("size") == 0, F.lit(0)).otherwise(
-                F.col("full") + (F.col("middle") <= F.col("target") - F.col("full") * F.col("source_size")).cast("long"))
-                .cast("int"))
-            .select("id", "source", "size", "source_size", "target", "copies",
-                    (F.col("size") * F.col("copies")).alias("taken")))
+            .withColumn("full", full)
+            .withColumn("before", F.col("ahead") + F.sum("size").over(inside) - F.col("size"))
+            .withColumn("taken", (F.col("size") * F.col("full") + F.round(part)).cast("long"))
+            .select("id", "source", "size", "source_size", "target", "taken",
+                    F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(F.lit(0))
+                    .cast("int").alias("copies")))

@@ -22,6 +22,7 @@ from tessera.llm.text import grams, word_hashes
 
 MIN_WORDS = 50
 ANCHOR = 8
+NEIGHBOURS = 4
 ROW = "right binary, left binary, id long, at int"
 SPAN = "id long, start int, end int, other_id long, edge boolean, right binary, left binary, at int"
 
@@ -85,10 +86,10 @@ def _common(a: bytes, b: bytes) -> int:
 def _compare(batches: Iterator[pa.RecordBatch], min_words: int, edges: bool):
     """Spans shared by neighbours of different documents; the first and last suffixes too if ``edges``.
 
-    The neighbour of a suffix is the last one before it that belongs to another document.
+    The neighbours of a suffix are the last ones before it of other documents.
     """
     out: list = []
-    first = last = other = None  # other: the last suffix of the document before last's
+    first, near = None, []  # the last suffixes of up to NEIGHBOURS documents, the nearest at the end
 
     def flush():
         batch = pa.RecordBatch.from_pylist(
@@ -107,20 +108,21 @@ def _compare(batches: Iterator[pa.RecordBatch], min_words: int, edges: bool):
                 first = row
                 if edges:
                     out.append(edge(row))
-            if last is not None and last[2] != row[2]:
-                other = last
-            if other is not None and other[0][:ANCHOR] == row[0][:ANCHOR]:
+            if near and near[-1][2] == row[2]:
+                near.pop()
+            for other in reversed(near):
+                if other[0][:ANCHOR] != row[0][:ANCHOR]:
+                    break
                 right, left = _common(other[0], row[0]), _common(other[1], row[1])
                 if right + left >= min_words:
                     out.append((row[2], row[3] - left, row[3] + right, other[2], False, None, None, None))
                     out.append((other[2], other[3] - left, other[3] + right, row[2], False, None, None, None))
-            last = row
+                    break
+            near = [other for other in near[-NEIGHBOURS:] if other[2] != row[2]] + [row]
         if len(out) > 4096:
             yield flush()
-    if edges and last is not None:
-        if other is not None:
-            out.append(edge(other))
-        out.append(edge(last))
+    if edges:
+        out.extend(map(edge, near))
     if out:
         yield flush()
 
