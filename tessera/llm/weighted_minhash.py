@@ -36,28 +36,32 @@ def _uniform(x: np.ndarray) -> np.ndarray:
 
 
 def _darts(items, weights, limit, size):
-    """Ranks, coordinates and identities of all darts below ``limit`` inside the items' regions."""
+    """Ranks, coordinates and identities of all darts below ``limit`` inside the items' regions.
+
+    The plane is cut into strips of weight, each twice as high as all before it.  In a strip
+    the darts of an item have exponential gaps in rank; a few more than expected are thrown
+    at a time.
+    """
     found = []
     low, high, strip = 0.0, 1.0, 0
-    while True:
-        inside = weights > low
-        if not inside.any():
-            break
-        state = mix(items[inside] ^ mix(np.uint64([strip + 1]))[0])
-        weight = weights[inside]
-        rank = -np.log(_uniform(state)) / (high - low)
-        while True:
-            near = rank < limit
-            if not near.any():
-                break
-            state, weight, rank = state[near], weight[near], rank[near]
-            place = mix(state + _NEXT)
-            hit = low + (high - low) * _uniform(place) <= weight
-            found.append((rank[hit], mix(place[hit]) % np.uint64(size), state[hit]))
-            state = mix(place ^ _NEXT)
-            rank = rank - np.log(_uniform(state)) / (high - low)
+    while (inside := weights > low).any():
+        base, weight = mix(items[inside] ^ mix(np.uint64([strip + 1]))[0]), weights[inside]
+        rate = high - low
+        some = int(limit * rate + 2 * math.sqrt(limit * rate)) + 1
+        rank, thrown = np.zeros(base.size), 0
+        while base.size:
+            number = np.arange(thrown + 1, thrown + some + 1, dtype=np.uint64) * _NEXT
+            state = mix(base[:, None] + number)
+            ranks = rank[:, None] - np.cumsum(np.log(_uniform(state)), axis=1) / rate
+            row, column = np.nonzero(ranks < limit)
+            dart = state[row, column]
+            place = mix(dart + _NEXT)
+            hit = low + rate * _uniform(place) <= weight[row]
+            found.append((ranks[row, column][hit], mix(place[hit]) % np.uint64(size), dart[hit]))
+            more = ranks[:, -1] < limit
+            base, weight, rank, thrown = base[more], weight[more], ranks[more, -1], thrown + some
         low, high, strip = high, high * 2, strip + 1
-    return [np.concatenate(x) for x in zip(*found)] if found else [np.empty(0)] * 3
+    return [np.concatenate(x) for x in zip(*found)]
 
 
 def signature(items: np.ndarray, weights: np.ndarray, size: int) -> np.ndarray:
