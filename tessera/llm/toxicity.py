@@ -24,7 +24,7 @@ BUCKET_BITS = 17
 BUCKETS = 1 << BUCKET_BITS
 WINDOW = 12
 LEAST_NGRAMS = 40  # a shorter passage counts as filled up with neutral n-grams
-CLASS_SHARES = (0.75, 0.25)  # of the loss; toxic texts are the rarer kind
+CLASS_SHARES = (0.65, 0.35)  # of the loss; toxic texts are the rarer kind
 BATCH = 64
 BLOCK = 1 << 16
 
