@@ -305,3 +305,35 @@ def median_filter_core(tile, k: int = 3) -> Column:
 def edge_map_core(tile, k: int = 3, threshold: int = 50) -> Column:
     """Edge map of a tile that carries a halo, computed for its core only."""
     return _core_udf("edges", int(k), int(threshold))(_with_pads(tile))
+
+
+@functools.lru_cache(maxsize=None)
+def _seam_udf(kind: str, k: int, threshold: int, blocks: int):
+    def run(px):
+        if kind == "median":
+            return kernels.median_filter(px, k)
+        return kernels.edge_map(px[:, :, 0], k, threshold)[:, :, None]
+
+    @F.arrow_udf("bigint")
+    def differing(arr: pa.Array) -> pa.Array:
+        out = []
+        for _, _, c, px in arrowio.image_rows(arr):
+            if px is None:
+                out.append(None)
+                continue
+            if kind == "edges" and c > 1:
+                px = kernels.gray_from_bgr(px)[:, :, None]
+            whole = run(px)
+            out.append(sum(int((run(np.ascontiguousarray(view)) != whole[y:y + h, x:x + w]).sum())
+                           for _, _, y, x, h, w, _, view in kernels.split_image(px, blocks, 0)))
+        return pa.array(out, pa.int64())
+    return differing
+
+
+def seam_differences(image, kind: str, k: int, threshold: int = 0, blocks: int = 8) -> Column:
+    """How many samples change when a filter runs on each tile alone instead of on the whole image.
+
+    ``kind`` is ``median`` or ``edges`` (of the grey form).  Only the count leaves the
+    Python step, so duplicates can be removed afterwards without moving pixels.
+    """
+    return _seam_udf(kind, int(k), int(threshold), int(blocks))(_image_struct(image))

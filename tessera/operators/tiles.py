@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from tessera.functions import arrowio, kernels
 
 _TILE_FIELDS = ["tile_row", "tile_col", "y0", "x0", "height", "width",
-                "pad_top", "pad_bottom", "pad_left", "pad_right", "nChannels"]
+                "pad_top", "pad_bottom", "pad_left", "pad_right", "nChannels",
+                "full_height", "full_width"]
 _TILE_TYPE = pa.struct([(n, pa.int32()) for n in _TILE_FIELDS] + [("data", pa.binary())])
 _TILE_DDL = "array<struct<" + ",".join(f"{n}:int" for n in _TILE_FIELDS) + ",data:binary>>"
 
@@ -49,7 +50,7 @@ def _split_udf(blocks: int, halo: int):
                 continue
             mask.append(False)
             for i, j, y0, x0, th, tw, pads, view in kernels.split_image(px, blocks, halo):
-                for name, v in zip(_TILE_FIELDS, (i, j, y0, x0, th, tw, *pads, c)):
+                for name, v in zip(_TILE_FIELDS, (i, j, y0, x0, th, tw, *pads, c, h, w)):
                     cols[name].append(v)
                 datas.append(view)
             offsets.append(len(datas))
@@ -65,8 +66,9 @@ def split_tiles(images: DataFrame, blocks: int = 8, halo: int = 0, key: str = "i
     """One row per non-empty tile of every image.
 
     Columns: key, tile_row, tile_col, y0, x0, height, width (the core),
-    pad_top, pad_bottom, pad_left, pad_right (0 without a halo), nChannels
-    and data (core plus halo, row-major, interleaved like the image).
+    pad_top, pad_bottom, pad_left, pad_right (0 without a halo), nChannels,
+    full_height, full_width (the image's size, by which reassembly notices
+    missing tiles) and data (core plus halo, row-major, interleaved like the image).
     """
     if blocks < 1 or halo < 0:
         raise ValueError("blocks must be positive and halo non-negative")
@@ -155,8 +157,9 @@ def _assemble_udf():
     def assemble(arr: pa.Array) -> pa.Array:
         offs = np.frombuffer(arr.buffers()[1], dtype=np.int32)[arr.offset:arr.offset + len(arr) + 1]
         parts = arr.values
-        y0s, x0s, hs, ws, cs = (arrowio.int_column(parts.field(n))
-                                for n in ("y0", "x0", "height", "width", "nChannels"))
+        y0s, x0s, hs, ws, cs, full_hs, full_ws = (
+            arrowio.int_column(parts.field(n))
+            for n in ("y0", "x0", "height", "width", "nChannels", "full_height", "full_width"))
         views = arrowio.binary_views(parts.field("data"))
         heights, widths, chans, datas = [], [], [], []
         for r in range(len(arr)):
@@ -167,9 +170,10 @@ def _assemble_udf():
             c = int(cs[lo])
             if (cs[sl] != c).any():
                 raise TileError("tiles of one image differ in channels")
-            full_h = int((y0s[sl] + hs[sl]).max())
-            full_w = int((x0s[sl] + ws[sl]).max())
-            if (y0s[sl] < 0).any() or (x0s[sl] < 0).any():
+            full_h, full_w = int(full_hs[lo]), int(full_ws[lo])
+            if (full_hs[sl] != full_h).any() or (full_ws[sl] != full_w).any():
+                raise TileError("tiles of one image differ in its size")
+            if ((y0s[sl] < 0) | (x0s[sl] < 0) | (y0s[sl] + hs[sl] > full_h) | (x0s[sl] + ws[sl] > full_w)).any():
                 raise TileError("tile outside its image")
             img = np.zeros((full_h, full_w, c), dtype=np.uint8)
             cover = np.zeros((full_h, full_w), dtype=np.int32)
@@ -198,7 +202,8 @@ def group_tiles(tiles: DataFrame, key: str = "image_id") -> DataFrame:
     The result is hash-partitioned by key, so it joins with other tables
     keyed the same way without another exchange.
     """
-    parts = F.collect_list(F.struct("y0", "x0", "height", "width", "nChannels", "data"))
+    parts = F.collect_list(F.struct("y0", "x0", "height", "width", "nChannels", "full_height", "full_width",
+                                    "data"))
     return tiles.groupBy(key).agg(parts.alias("tiles"))
 
 

@@ -40,6 +40,13 @@ def append_versions(files: DataFrame, table: str) -> None:
     decoded.select(*_LOG_COLUMNS).write.mode("append").parquet(f"{table}/{LOG}")
 
 
+def append_all_versions(files: DataFrame, table: str) -> None:
+    """Decode every distinct version of every path and append it to the table log."""
+    files = schema.check_schema(files, schema.BINARY_FILES, "landing files")
+    versions = files.groupBy("path", "modification_time").agg(F.max("content").alias("content"))
+    landing.decode_rows(versions).select(*_LOG_COLUMNS).write.mode("append").parquet(f"{table}/{LOG}")
+
+
 def read_log(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(f"{table}/{LOG}")
 

@@ -23,7 +23,14 @@ from tessera.sources import files as landing
 
 
 def decoded_frames(files: DataFrame) -> DataFrame:
-    """(path, image) for the decodable current version of every path."""
+    """(path, image) for the decodable current version of every path.
+
+    Tables that already hold decoded images, such as the result of
+    ``read_images`` over a folder of photographs, pass through; their path is
+    the image's origin.
+    """
+    if "image" in files.columns:
+        return files.select(F.col("image.origin").alias("path"), "image")
     files = schema.check_schema(files, schema.BINARY_FILES, "landing files")
     return landing.as_frames(landing.image_table(landing.decode_current(files)))
 
@@ -121,6 +128,20 @@ def run_median_tiled_halo_job(files: DataFrame, output: str, k: int = 13, blocks
     _write(median_tiled_images(files, k, blocks, True, partitions), output)
 
 
+def blurred_images(files: DataFrame, kx: int = 5, ky: int = 5) -> DataFrame:
+    """(path, height, width, nChannels, values): box blur of the float RGB form, never rounded."""
+    img = F.col("image")
+    raster = F.struct(img["height"].alias("height"), img["width"].alias("width"), F.lit(3).alias("nChannels"),
+                      imgf.to_raster("image").alias("values"))
+    return decoded_frames(files).select("path", img["height"].alias("height"), img["width"].alias("width"),
+                                        F.lit(3).alias("nChannels"), imgf.box_blur(raster, kx, ky).alias("values"))
+
+
+def run_blur_job(files: DataFrame, output: str, kx: int = 5, ky: int = 5) -> None:
+    """5×5 box blur of every decodable file, 8-bit in and float out."""
+    _write(blurred_images(files, kx, ky), output)
+
+
 def run_sobel_job(files: DataFrame, output: str, k: int = 3) -> None:
     """Grey conversion and clamped k×k Sobel gradients of every decodable file."""
     _write(sobel_images(files, k), output)

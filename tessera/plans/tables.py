@@ -11,6 +11,7 @@ checkpoint root, and return what it wrote, read back.
 from __future__ import annotations
 
 import datetime
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +27,11 @@ from tessera.sources import matrix, pgm
 from tessera.sources.text import head_of_file
 from tessera.streaming import jobs as streams
 
+log = logging.getLogger(__name__)
+
 # Parameters of the table-level queries.
 HEAD_PATH = "/corpus/shared/archive_dump.txt"
+FULL_SIZE = ("full_height", "full_width")
 UPSERT_CUTOFF = datetime.datetime(2026, 7, 1, tzinfo=datetime.timezone.utc)
 
 
@@ -36,6 +40,11 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def _stream_path(root: str, name: str) -> str:
+    """A table's own path, as a pattern that a single file and a folder of part files both match."""
+    return f"{root.rstrip('/')}/{name}.parque[t]"
+
+
 def _frames(spark, root):
     return schema.check_schema(_table(spark, root, "image_frames"), schema.IMAGE_FRAMES, "image_frames")
 
@@ -69,6 +78,11 @@ def edge_map(spark: SparkSession, root: str) -> DataFrame:
     return images.edge_images(_frames(spark, root), 3, 50)
 
 
+def edge_map_k5(spark: SparkSession, root: str) -> DataFrame:
+    """Edge map (5×5 Sobel, threshold 50) of every decoded image."""
+    return images.edge_images(_frames(spark, root), 5, 50)
+
+
 def to_gray(spark: SparkSession, root: str) -> DataFrame:
     """8-bit grey of every decoded image."""
     return images.gray_images(_frames(spark, root))
@@ -100,22 +114,22 @@ def _split(spark, root, halo):
 
 def split_tiles(spark: SparkSession, root: str) -> DataFrame:
     """8×8 grid of disjoint tiles of every decoded image."""
-    return _split(spark, root, 0).drop("pad_top", "pad_bottom", "pad_left", "pad_right")
+    return _split(spark, root, 0).drop("pad_top", "pad_bottom", "pad_left", "pad_right", *FULL_SIZE)
 
 
 def split_tiles_halo(spark: SparkSession, root: str) -> DataFrame:
     """8×8 grid tiles carrying a six-pixel margin on interior sides."""
-    return _split(spark, root, 6)
+    return _split(spark, root, 6).drop(*FULL_SIZE)
 
 
 def crop_halo(spark: SparkSession, root: str) -> DataFrame:
     """Tiles with a six-pixel margin, cropped back to their cores."""
-    return T.crop_halo(_split(spark, root, 6))
+    return T.crop_halo(_split(spark, root, 6)).drop(*FULL_SIZE)
 
 
 def assemble_tiles(spark: SparkSession, root: str) -> DataFrame:
     """Tiles of every image put back together by position (tile order does not matter)."""
-    return T.assemble_tiles(split_tiles(spark, root))
+    return T.assemble_tiles(_split(spark, root, 0))
 
 
 def map_tiles(spark: SparkSession, root: str) -> DataFrame:
@@ -123,42 +137,22 @@ def map_tiles(spark: SparkSession, root: str) -> DataFrame:
     tiles = _split(spark, root, 0)
     partitions = spark.sparkContext.defaultParallelism
     out = T.map_tiles(tiles, lambda img: imgf.median_filter(img, 3), partitions=partitions)
-    return out.drop("pad_top", "pad_bottom", "pad_left", "pad_right")
-
-
-def _seam_diff(frames: DataFrame, fn, blocks: int = 8) -> DataFrame:
-    """Whole-image result versus tile-by-tile result, per image.
-
-    The distinct images and the regrouped tile cores are both
-    hash-partitioned by image_id, so they are joined before any Python
-    step, without a further exchange and without broadcasting either side;
-    the whole-image filter, the reassembly and the comparison then run on
-    the joined rows.
-    """
-    distinct = images.distinct_images(frames)
-    grouped = T.group_tiles(landing.filtered_cores(distinct, fn, blocks, 0, key="image_id"))
-    joined = distinct.join(grouped.hint("merge"), "image_id")
-    return joined.select("image_id", F.col("image.height").alias("height"),
-                         F.col("image.width").alias("width"),
-                         F.col("image.nChannels").alias("nChannels"),
-                         imgf.count_differing(fn(F.col("image")), T.assembled("tiles")["data"])
-                         .alias("differing"))
+    return out.drop("pad_top", "pad_bottom", "pad_left", "pad_right", *FULL_SIZE)
 
 
 def median_seam_diff(spark: SparkSession, root: str) -> DataFrame:
     """Per image: samples where the tiled 13×13 median (no margins) departs from the whole-image one."""
-    d = _seam_diff(_frames(spark, root), lambda img: imgf.median_filter(img, 13))
-    return d.select("image_id", (F.col("height").cast("long") * F.col("width") * F.col("nChannels"))
-                    .alias("samples"), "differing")
+    frames = images.decoded_images(_frames(spark, root))
+    return frames.select("image_id", (F.col("image.height").cast("long") * F.col("image.width")
+                                      * F.col("image.nChannels")).alias("samples"),
+                         imgf.seam_differences("image", "median", 13).alias("differing")).dropDuplicates(["image_id"])
 
 
 def edge_seam_diff(spark: SparkSession, root: str) -> DataFrame:
     """Per image: pixels where the tiled 7×7 edge map (no margins) departs from the whole-image one."""
-    # Grey first: the de-duplication inside the comparison then shuffles one byte per pixel.
-    grey = landing.gray_frames(images.decoded_images(_frames(spark, root)), key="image_id")
-    d = _seam_diff(grey, lambda img: imgf.edge_map(img, 7, 250))
-    return d.select("image_id", (F.col("height").cast("long") * F.col("width")).alias("pixels"),
-                    "differing")
+    frames = images.decoded_images(_frames(spark, root))
+    return frames.select("image_id", (F.col("image.height").cast("long") * F.col("image.width")).alias("pixels"),
+                         imgf.seam_differences("image", "edges", 7, 250).alias("differing")).dropDuplicates(["image_id"])
 
 
 # ---- landing files (image_files) --------------------------------------------------------------
@@ -209,6 +203,20 @@ def edges_tiled_halo_job(spark: SparkSession, root: str) -> DataFrame:
                                    _files(spark, root)))
 
 
+def blur_job_from_landing(spark: SparkSession, root: str) -> DataFrame:
+    """5×5 box blur of every decodable landing file, as float RGB."""
+    return spark.read.parquet(_run(spark, "blur_job_from_landing", landing.run_blur_job, _files(spark, root)))
+
+
+def image_table_compaction(spark: SparkSession, root: str) -> DataFrame:
+    """The image-table log of all file versions, rewritten as its newest versions only."""
+    work = session.work_dir(spark, "image_table_compaction")
+    image_table.append_all_versions(_files(spark, root), f"{work}/table")
+    image_table.compact(spark, f"{work}/table", f"{work}/compacted")
+    return image_table.read_log(spark, f"{work}/compacted").select(
+        "path", "modification_time", F.col("error").isNull().alias("decodable"), "height", "width", "data")
+
+
 def select_files_by_glob(spark: SparkSession, root: str) -> DataFrame:
     """Current landing files whose name matches '*.png' (case-sensitive)."""
     return landing_files.select_files_by_glob(_files(spark, root), "*.png")
@@ -228,8 +236,8 @@ def upsert_image_bundle(spark: SparkSession, root: str) -> DataFrame:
 def ingest_image_files_stream(spark: SparkSession, root: str) -> DataFrame:
     """Landing-file rows streamed into the image table, newest version per path winning."""
     work = session.work_dir(spark, "ingest_image_files_stream")
-    q = streams.start_image_ingest_stream(spark, root, f"{work}/table", f"{work}/checkpoint",
-                                          name_glob="image_files.parquet")
+    q = streams.start_image_ingest_stream(spark, _stream_path(root, "image_files"), f"{work}/table",
+                                          f"{work}/checkpoint")
     q.awaitTermination()
     return image_table.read_image_table(spark, f"{work}/table")
 
@@ -301,7 +309,9 @@ def _kept(spark, root):
 
 def extract_patches(spark: SparkSession, root: str) -> DataFrame:
     """100 grey 64×64 grid patches of every supported bundle image."""
-    return patches.extract_patches(_kept(spark, root))
+    bundle = _bundle(spark, root)
+    log.info("images skipped by extract_patches: %s", patches.skipped_images(bundle).first().asDict())
+    return patches.extract_patches(patches.kept_images(bundle))
 
 
 def image_mean_patch(spark: SparkSession, root: str) -> DataFrame:
@@ -400,8 +410,8 @@ def head_lines(spark: SparkSession, root: str) -> DataFrame:
 def word_count_stream(spark: SparkSession, root: str) -> DataFrame:
     """Running word counts over the text lines read as a stream."""
     work = session.work_dir(spark, "word_count_stream")
-    q = streams.start_word_count_stream(spark, root, f"{work}/counts", f"{work}/checkpoint",
-                                        name_glob="text_lines.parquet")
+    q = streams.start_word_count_stream(spark, _stream_path(root, "text_lines"), f"{work}/counts",
+                                        f"{work}/checkpoint")
     q.awaitTermination()
     return streams.read_word_counts(spark, f"{work}/counts")
 

@@ -15,9 +15,11 @@ def run_word_count_job(lines: DataFrame, output: str) -> None:
 
     The count combines per task before the shuffle; the ordered write is a
     range-partitioned sort, so no single task sorts the whole vocabulary.
-    Refuses to replace an existing output.
+    Refuses to replace an existing output.  Lines without a ``line_no``, as
+    ``read_text_lines`` gives them, all count.
     """
-    lines = schema.check_schema(lines, schema.TEXT_LINES, "text lines")
+    if "line_no" in lines.columns:
+        lines = schema.check_schema(lines, schema.TEXT_LINES, "text lines")
     sinks.write_kv_text(words.word_count(lines), "word", "count", output)
 
 

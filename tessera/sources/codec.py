@@ -42,41 +42,53 @@ def _unfilter(raw: bytes, height: int, width: int, bpp: int) -> np.ndarray:
         raise Undecodable("png: wrong decompressed size")
     rows = np.frombuffer(raw, dtype=np.uint8).reshape(height, stride + 1)
     filters = rows[:, 0]
+    if filters.max() > 4:
+        raise Undecodable("png: bad filter type")
+    if filters.max() > 2:
+        return _unfilter_diagonals(rows[:, 1:].reshape(height, width, bpp), filters).reshape(height, stride)
     data = rows[:, 1:].astype(np.int32)
     out = np.zeros((height, stride), dtype=np.int32)
     prev = np.zeros(stride, dtype=np.int32)
     for y in range(height):
-        f = filters[y]
         cur = data[y]
-        if f == 0:
-            line = cur
-        elif f == 1:
-            line = np.cumsum(cur.reshape(width, bpp), axis=0).reshape(-1) & 0xFF
-        elif f == 2:
-            line = (cur + prev) & 0xFF
-        elif f == 3 or f == 4:
-            line = _unfilter_sequential(cur.tolist(), prev.tolist(), bpp, f)
-        else:
-            raise Undecodable("png: bad filter type")
-        out[y] = line
-        prev = out[y]
+        if filters[y] == 1:
+            cur = np.cumsum(cur.reshape(width, bpp), axis=0).reshape(-1) & 0xFF
+        elif filters[y] == 2:
+            cur = (cur + prev) & 0xFF
+        out[y] = prev = cur
     return out.astype(np.uint8)
 
 
-def _unfilter_sequential(cur: list, prev: list, bpp: int, f: int) -> np.ndarray:
-    line = [0] * len(cur)
-    for i, v in enumerate(cur):
-        a = line[i - bpp] if i >= bpp else 0
-        b = prev[i]
-        if f == 3:
-            line[i] = (v + ((a + b) >> 1)) & 0xFF
-        else:
-            c = prev[i - bpp] if i >= bpp else 0
-            p = a + b - c
-            pa, pb, pc = abs(p - a), abs(p - b), abs(p - c)
-            pred = a if (pa <= pb and pa <= pc) else (b if pb <= pc else c)
-            line[i] = (v + pred) & 0xFF
-    return np.asarray(line, dtype=np.int32)
+def _unfilter_diagonals(data: np.ndarray, filters: np.ndarray) -> np.ndarray:
+    """Undo any mix of row filters, one anti-diagonal of pixels at a time.
+
+    A pixel depends on its left, upper and upper-left neighbours only, so all
+    pixels of an anti-diagonal are decoded together, in height + width steps.
+    """
+    height, width, bpp = data.shape
+    wide = width + 1
+    flat = np.zeros(((height + 1) * wide, bpp), dtype=np.int32)  # a row and a column of zeros in front
+    source = data.reshape(-1, bpp)
+    kind = filters.astype(np.int32)[:, None]
+    for d in range(height + width - 1):
+        top, bottom = max(0, d - width + 1), min(height - 1, d)
+        n = bottom - top + 1
+        at = (top + 1) * wide + d - top + 1  # one row further down is `width` places further on
+
+        def line(start):
+            return flat[start:start + (n - 1) * width + 1:width]
+
+        left, up, corner = line(at - 1), line(at - wide), line(at - wide - 1)
+        start = top * width + d - top
+        raw = source[start::max(width - 1, 1)][:n] if width > 1 else source[start:start + n]
+        f = kind[top:bottom + 1]
+        toward = left + up - corner
+        a, b, c = abs(toward - left), abs(toward - up), abs(toward - corner)
+        paeth = np.where((a <= b) & (a <= c), left, np.where(b <= c, up, corner))
+        guess = np.where(f == 4, paeth, np.where(f == 3, (left + up) >> 1, np.where(
+            f == 2, up, np.where(f == 1, left, 0))))
+        line(at)[:] = (raw + guess) & 0xFF
+    return flat.reshape(height + 1, wide, bpp)[1:, 1:].astype(np.uint8)
 
 
 def decode_png(buf: bytes) -> np.ndarray:
@@ -121,10 +133,17 @@ def decode_png(buf: bytes) -> np.ndarray:
     if width < 1 or height < 1:
         raise Undecodable("png: empty image")
     try:
-        raw = zlib.decompress(b"".join(idat))
-    except zlib.error as exc:
+        bpp = PNG_BYTES_PER_PIXEL[colour]
+        size = height * (width * bpp + 1)
+        # One byte more than the header promises is enough to see that there is too much.
+        stream = zlib.decompressobj()
+        raw = stream.decompress(b"".join(idat), size + 1)
+        if len(raw) == size and not stream.eof and stream.decompress(stream.unconsumed_tail, 1):
+            raise Undecodable("png: wrong decompressed size")
+        if len(raw) == size and not stream.eof:
+            raise Undecodable("png: corrupt image data")
+    except (zlib.error, OverflowError, MemoryError) as exc:
         raise Undecodable("png: corrupt image data") from exc
-    bpp = PNG_BYTES_PER_PIXEL[colour]
     return _unfilter(raw, height, width, bpp).reshape(height, width, bpp)
 
 
@@ -153,6 +172,8 @@ def _pgm_size(tokens) -> tuple[int, int]:
     for t in tokens[1:4]:
         if not _DECIMAL.fullmatch(t):
             raise Undecodable("pgm: header value is not a decimal integer")
+        if len(t.lstrip(b"0")) > 9:
+            raise Undecodable("pgm: header value is too large")
     width, height, maxval = (int(t) for t in tokens[1:4])
     if width < 1 or height < 1:
         raise Undecodable("pgm: empty image")
@@ -185,12 +206,13 @@ def parse_pgm_text(buf: bytes) -> np.ndarray:
     samples = tokens[4:]
     if len(samples) != width * height:
         raise Undecodable("pgm: wrong number of samples")
-    values = []
-    for t in samples:
-        if not _DECIMAL.fullmatch(t) or int(t) > 255:
-            raise Undecodable("pgm: sample out of range")
-        values.append(int(t))
-    return np.asarray(values, dtype=np.uint8).reshape(height, width, 1)
+    digits = [t.lstrip(b"0") or b"0" for t in samples]
+    if not b"".join(samples).isdigit() or max(map(len, digits)) > 3:
+        raise Undecodable("pgm: sample out of range")
+    values = np.array(digits, "S3").astype(np.int64)
+    if values.max() > 255:
+        raise Undecodable("pgm: sample out of range")
+    return values.astype(np.uint8).reshape(height, width, 1)
 
 
 def decode_to_bgr(buf: bytes | None) -> np.ndarray:

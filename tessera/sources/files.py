@@ -9,10 +9,10 @@ times: exact copies, and rewrites with a later ``modification_time``.  The
 from __future__ import annotations
 
 import functools
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -138,31 +138,35 @@ def select_files_by_glob(files: DataFrame, glob: str = "*.png") -> DataFrame:
     return current_versions(named, "length")
 
 
-_DECODED = "struct<height:int,width:int,data:binary,error:string>"
+_DECODED = "path string, modification_time timestamp, height int, width int, data binary, error string"
+# Decoded pixels per output batch; a batch of well-compressed files can decode to gigabytes.
+_BATCH_BYTES = 64 << 20
 
 
-@functools.lru_cache(maxsize=None)
-def _decode_udf():
-    @F.arrow_udf(_DECODED)
-    def decode(arr: pa.Array) -> pa.Array:
-        heights, widths, datas, errors = [], [], [], []
-        for v in arrowio.binary_views(arr):
+def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = ["path", "modification_time", "height", "width", "data", "error"]
+    for batch in batches:
+        rows, start, size = [], 0, 0
+
+        def flush(end):
+            heights, widths, datas, errors = zip(*rows)
+            return pa.RecordBatch.from_arrays(
+                [batch.column(0).slice(start, end - start), batch.column(1).slice(start, end - start),
+                 pa.array(heights, pa.int32()), pa.array(widths, pa.int32()), arrowio.binary_array(datas),
+                 pa.array(errors, pa.string())], names)
+
+        for i, v in enumerate(arrowio.binary_views(batch.column(2))):
             try:
                 px = codec.decode_to_bgr(None if v is None else v.tobytes())
-                heights.append(px.shape[0])
-                widths.append(px.shape[1])
-                datas.append(px)
-                errors.append(None)
+                rows.append((px.shape[0], px.shape[1], px, None))
+                size += px.size
             except codec.Undecodable as exc:
-                heights.append(None)
-                widths.append(None)
-                datas.append(None)
-                errors.append(str(exc))
-        return pa.StructArray.from_arrays(
-            [pa.array(heights, pa.int32()), pa.array(widths, pa.int32()),
-             arrowio.binary_array(datas), pa.array(errors, pa.string())],
-            names=["height", "width", "data", "error"])
-    return decode
+                rows.append((None, None, None, str(exc)))
+            if size >= _BATCH_BYTES:
+                yield flush(i + 1)
+                rows, start, size = [], i + 1, 0
+        if rows:
+            yield flush(batch.num_rows)
 
 
 @functools.lru_cache(maxsize=None)
@@ -180,17 +184,6 @@ def _status_udf():
     return status
 
 
-def decode_image(content: Column | str) -> Column:
-    """Struct (height, width, data, error): BGR pixels, or the reason it did not decode.
-
-    Marked non-deterministic only so that the optimizer evaluates it once:
-    otherwise a filter on ``error`` would be pushed below the projection and
-    decode every file twice.
-    """
-    content = F.col(content) if isinstance(content, str) else content
-    return _decode_udf().asNondeterministic()(content)
-
-
 def undecodable_reason(content: Column | str) -> Column:
     """Null when the content decodes, else a short reason."""
     content = F.col(content) if isinstance(content, str) else content
@@ -201,11 +194,14 @@ def decode_current(files: DataFrame) -> DataFrame:
     """Current version of every path, decoded: path, modification_time, height, width,
     nChannels, mode, data, error (null when it decoded)."""
     current = current_versions(files.select("path", "modification_time", "content"), "content")
-    d = current.select("path", "modification_time", decode_image("content").alias("d"))
-    return d.select("path", "modification_time", F.col("d.height").alias("height"),
-                    F.col("d.width").alias("width"), F.lit(3).alias("nChannels"),
-                    F.lit(16).alias("mode"), F.col("d.data").alias("data"),
-                    F.col("d.error").alias("error"))
+    return decode_rows(current)
+
+
+def decode_rows(versions: DataFrame) -> DataFrame:
+    """Decode each row of (path, modification_time, content); see ``decode_current``."""
+    return versions.select("path", "modification_time", "content").mapInArrow(_decode_batches, _DECODED).select(
+        "path", "modification_time", "height", "width", F.lit(3).alias("nChannels"), F.lit(16).alias("mode"),
+        "data", "error")
 
 
 def image_table(decoded: DataFrame) -> DataFrame:
@@ -224,16 +220,15 @@ def decode_image_files(files: DataFrame, output: str, quarantine: str | None = N
 
     Undecodable current versions go to ``quarantine`` (default
     ``output + '_quarantine'``) with their reason.  Both writes refuse to
-    replace existing data.  The decode runs once: its result is persisted
-    for the two writes.
+    replace existing data.  The quarantine looks again only at the files that
+    are not in the table, found by their paths, so no decoded image is kept
+    outside the output.
     """
     files = schema.check_schema(files, schema.BINARY_FILES, "image_files")
-    decoded = decode_current(files).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        image_table(decoded).write.mode("errorifexists").parquet(output)
-        quarantine_table(decoded).write.mode("errorifexists").parquet(quarantine or output + "_quarantine")
-    finally:
-        decoded.unpersist()
+    image_table(decode_current(files)).write.mode("errorifexists").parquet(output)
+    done = files.sparkSession.read.parquet(output).select("path")
+    rest = decode_current(files.join(done, "path", "left_anti"))
+    quarantine_table(rest).write.mode("errorifexists").parquet(quarantine or output + "_quarantine")
 
 
 def image_read_check(files: DataFrame) -> DataFrame:

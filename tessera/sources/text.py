@@ -12,8 +12,12 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per (path, line_no): rows equal in both are copies."""
-    return lines.dropDuplicates(["path", "line_no"])
+    """One row per (path, line_no): rows equal in both are copies, so their values are equal too.
+
+    Comparing whole rows lets Spark hash them, where keeping one value per key would sort.
+    Lines without numbers are all kept.
+    """
+    return lines.select("path", "line_no", "value").distinct() if "line_no" in lines.columns else lines
 
 
 def head_of_file(lines: DataFrame, path: str, n: int = 5) -> DataFrame:

@@ -162,3 +162,16 @@ def test_read_images_grey(spark, tmp_path):
     row = landing.read_images(spark, str(folder), color=False).first()
     assert (row.image.nChannels, row.image.mode) == (1, 0)
     assert list(row.image.data) == [(1868 * 30 + 9617 * 20 + 4899 * 10 + 8192) >> 14]
+
+
+def test_over_long_numbers_and_images_are_undecodable():
+    # Files made up for the test.
+    for text in (b"P2 2 1 255 1 " + b"9" * 5000, b"P2 " + b"9" * 5000 + b" 1 255 1", b"P2 2 1 255 1 -1"):
+        with pytest.raises(codec.Undecodable):
+            codec.decode_to_bgr(text)
+    assert codec.decode_to_bgr(b"P2 2 1 255 " + b"0" * 5000 + b"7 8")[0, :, 0].tolist() == [7, 8]
+    small = png(3, 3, 2, bytes(27), [0])
+    big = png(300, 300, 2, bytes(270000), [0])
+    head, tail = small[:small.index(b"IDAT") - 4], big[big.index(b"IDAT") - 4:]
+    with pytest.raises(codec.Undecodable):
+        codec.decode_to_bgr(head + tail)

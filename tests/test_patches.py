@@ -96,9 +96,9 @@ def test_scatter_matrix_and_components(spark, sf001, expected, tmp_path):
         assert abs(np.linalg.norm(v) - 1) < 1e-9
         assert np.linalg.norm(ref @ v - c.eigenvalue * v) <= 1e-6 * evals[0]
         assert v[np.argmax(np.abs(v))] > 0
-    with pytest.raises(Exception):
-        bundle_jobs.run_patch_covariance_job(bundle, out)
-    bundle_jobs.run_patch_covariance_job(bundle, out, replace=True)
+    bundle_jobs.run_patch_covariance_job(bundle, out)  # replaces the earlier outputs
+    cells = bundle_jobs.read_patch_covariance(spark, out).groupBy("matrix").count().collect()
+    assert {r.matrix: r["count"] for r in cells} == {"mean": 64 * 64, "scatter": 4096 * 4096}
 
 
 def test_image_scatter_sums_to_scatter_matrix(spark, sf001, expected):
@@ -168,7 +168,17 @@ def test_mean_job_counts_skipped_images(spark, sf001, tmp_out):
     small = sum(r["raster"] is not None and r["header"]["color_space"] in ("RGB", "LUM")
                 and (r["raster"]["width"] < 64 or r["raster"]["height"] < 64) for r in seen.values())
     bundle = spark.read.parquet(os.path.join(sf001, "float_bundle.parquet"))
-    obs = bundle_jobs.run_compute_mean_job(bundle, tmp_out + "/mean")
-    got = obs.get
+    got = bundle_jobs.run_compute_mean_job(bundle, tmp_out + "/mean")
     assert (got["skipped_no_raster"], got["skipped_color_space"], got["skipped_size"]) == (no_raster, bad_cs, small)
     assert got["images"] == len(seen)
+
+
+def test_components_converge_or_fail(spark):
+    rng = np.random.default_rng(4)
+    z = rng.standard_normal((80, 64)) * np.geomspace(1, 1e-3, 64)
+    full = z.T @ z
+    rows = spark.createDataFrame([(i, [float(x) for x in r]) for i, r in enumerate(full)], "row int, values array<double>")
+    got = P.principal_components(rows, 15).orderBy("component").collect()
+    np.testing.assert_allclose([r.eigenvalue for r in got], np.linalg.eigvalsh(full)[::-1][:15], rtol=1e-6)
+    with pytest.raises(RuntimeError, match="converge"):
+        P.principal_components(rows, 15, max_passes=1)

@@ -160,6 +160,9 @@ def test_assemble_fails_on_missing_or_repeated_tile(spark, made):
     df, _ = made
     tiles = T.split_tiles(ops.distinct_images(df), blocks=4).drop(
         "pad_top", "pad_bottom", "pad_left", "pad_right")
+    for lost in ("tile_row = 3", "tile_col = 3", "tile_row = 3 and tile_col = 3"):
+        with pytest.raises(Exception, match="missing or repeated"):
+            T.assemble_tiles(tiles.where(f"not ({lost})")).collect()
     with pytest.raises(Exception, match="missing or repeated"):
         T.assemble_tiles(tiles.where(~((F.col("tile_row") == 1) & (F.col("tile_col") == 1)))).collect()
     with pytest.raises(Exception, match="missing or repeated"):
@@ -180,16 +183,16 @@ def test_checksums_and_profile(spark, made):
 
 
 def test_seam_diffs_match_definition(spark, made):
-    from tessera.plans import tables
-
     df, rows = made
-    got = {r.image_id: r for r in tables._seam_diff(df, lambda img: imgf.median_filter(img, 13)).collect()}
+    frames = ops.distinct_images(df)
+    got = {r.image_id: r for r in frames.select(
+        "image_id", imgf.seam_differences("image", "median", 13).alias("differing")).collect()}
     for key, (_, h, w, c, _, data) in _by_id(rows).items():
         a = brute.median(data, h, w, c, 13)
         b = brute.tiled(data, h, w, c, 8, lambda t, th, tw: brute.median(t, th, tw, c, 13))
         assert got[key].differing == sum(x != y for x, y in zip(a, b))
-    grey = landing.gray_frames(ops.distinct_images(df), key="image_id")
-    got = {r.image_id: r.differing for r in tables._seam_diff(grey, lambda img: imgf.edge_map(img, 7, 250)).collect()}
+    got = {r.image_id: r.differing for r in frames.select(
+        "image_id", imgf.seam_differences("image", "edges", 7, 250).alias("differing")).collect()}
     for key, (_, h, w, c, _, data) in _by_id(rows).items():
         g = brute.gray(data, h, w, c)
         a = brute.edges(g, h, w, 7, 250)

@@ -31,7 +31,14 @@ def test_scan_prunes_columns_and_pushes_filters(spark, sf001):
 def test_mean_patch_is_broadcast(spark, sf001):
     kept = patches.kept_images(spark.read.parquet(os.path.join(sf001, "float_bundle.parquet")))
     plan = _plan(patches.centred_patches(kept, patches.mean_patch(kept)))
-    assert "BroadcastExchange" in plan or "BroadcastNestedLoopJoin" in plan
+    assert "BroadcastExchange" in plan and "SortMergeJoin" not in plan
+
+
+def test_patch_filter_runs_at_the_scan_and_lines_are_hashed(spark, sf001):
+    plan = _plan(patches.kept_images(spark.read.parquet(os.path.join(sf001, "float_bundle.parquet"))))
+    assert "Filter" in plan.split("Exchange")[-1]
+    lines = spark.read.parquet(os.path.join(sf001, "text_lines.parquet"))
+    assert "SortAggregate" not in _plan(words.tokenize(lines))
 
 
 def test_word_count_has_no_python_and_combines_per_task(spark, sf001):
@@ -50,9 +57,9 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     for n in (1, 3, 13):
         assert sorted(words.word_count(lines.repartition(n)).collect()) == base_words
         assert sorted(images.image_checksums(frames.repartition(n)).collect()) == base_sums
-    tiles = tables.split_tiles(spark, sf001)
     from tessera.operators import tiles as T
 
+    tiles = T.split_tiles(images.distinct_images(frames), blocks=8)
     again = sorted((r.image_id, r.data) for r in T.assemble_tiles(tiles.repartition(5)).collect())
     assert again == base_tiles
 
@@ -66,4 +73,4 @@ def test_tiled_jobs_shuffle_once_after_the_version_choice(spark, sf001):
         plan = _plan(df)
         exchanges = plan.count("Exchange hashpartitioning")
         assert exchanges == (1 if "assemble" not in plan else 2), plan
-        assert plan.count("decode(") == 1
+        assert plan.count("MapInArrow") == 1

@@ -54,15 +54,6 @@ def test_halo_tiling_equals_whole_edges(px, blocks, k):
     assert (_assemble(tiles, gray.shape, r) == whole).all()
 
 
-@settings(max_examples=30, deadline=None)
-@given(st.integers(1, 30), st.integers(1, 30), st.integers(0, 2**31 - 1))
-def test_scatter_is_symmetric_psd(n, d, seed):
-    z = np.random.default_rng(seed).standard_normal((n, d))
-    s = z.T @ z
-    assert np.allclose(s, s.T)
-    assert np.linalg.eigvalsh(s).min() > -1e-9 * max(1.0, np.abs(s).max())
-
-
 @given(st.integers(1, 40), st.integers(1, 12))
 def test_mirror_index_stays_in_range(n, r):
     idx = K.mirror_index(n, r)
