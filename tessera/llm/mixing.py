@@ -80,7 +80,9 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", size_col: str = "words"
     known = (rows.withColumn("same", F.struct(F.col("source").alias("name")))
              .join(plan.drop("name"), "same")
              .withColumn("key", -F.log(uniform) * F.col("mean") / F.col("quality"))
-             .withColumn("block", F.floor((1 - F.exp(-F.col("key"))) * F.ceil(F.col("n") / BLOCK_ROWS))))
+             .withColumn("block", F.floor((1 - F.exp(-F.col("key"))) * F.ceil(F.col("n") / BLOCK_ROWS)))
+             # else the windows below would keep the join's partitions, a whole source in each
+             .repartition("same", "block"))
     blocks = known.groupBy("same", "block").agg(F.sum("size").alias("block_size"))
     ahead = Window.partitionBy("same").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.select("same", "block", F.coalesce(F.sum("block_size").over(ahead), F.lit(0)).alias("ahead"))
