@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import struct
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -24,7 +25,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 CHUNK = 1 << 15
 OVERLAP = 1 << 10
 AHEAD = 4  # a boundary this close to a chunk's end may depend on text beyond it
-KEPT_PIECES = 200_000
+KEPT_PIECES = 400_000
 
 _split = regex.compile(PATTERN)
 
@@ -43,7 +44,8 @@ class Pieces(dict):
         self.encode = encode
 
     def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self.encode(piece), "<u4").tobytes()
+        found = self.encode(piece)
+        ids = struct.pack(f"<{len(found)}I", *found)
         if len(piece) <= 64:
             self[piece] = ids
         return ids

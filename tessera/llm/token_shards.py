@@ -103,13 +103,26 @@ def compress(ids: np.ndarray, base: int, end_id: int = END_ID, passes: int = PAS
     return Grammar(base, np.concatenate(rules), body)
 
 
+def _byte_letters() -> dict[int, int]:
+    """The letter that stands for each byte in a byte-level vocabulary: printable ones for themselves."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [byte for byte in range(256) if byte not in printable]
+    return {byte: byte for byte in printable} | {byte: 256 + i for i, byte in enumerate(others)}
+
+
 @functools.lru_cache(maxsize=2)
 def _vocabulary(path: str) -> tuple[Pieces, int]:
+    """The library's merges, asked for one pre-token at a time, and the number of ids.
+
+    Asking the model itself leaves out what does not change a pre-token; strings of special
+    tokens in a text are ordinary text.
+    """
     from tokenizers import Tokenizer
 
-    library = Tokenizer.from_file(path)
-    library.encode_special_tokens = True  # their strings in a text are ordinary text
-    return Pieces(lambda piece: library.encode(piece, add_special_tokens=False).ids), library.get_vocab_size()
+    library, letters = Tokenizer.from_file(path), _byte_letters()
+    merge = library.model.tokenize
+    return (Pieces(lambda piece: [x.id for x in merge(piece.encode().decode("latin-1").translate(letters))]),
+            library.get_vocab_size())
 
 
 def _pack(batches: Iterator[pa.RecordBatch], path: str, end_id: int):
