@@ -70,9 +70,13 @@ def candidate_pairs(buckets: DataFrame) -> DataFrame:
     member that shares most buckets with others, which in a family of edited
     copies is the text they come from; the second is the smallest id.  The number
     of pairs is therefore at most twice the number of rows, however large a
-    bucket is.  Returns distinct pairs ``a`` (the hub) and ``b``.
+    bucket is.  Rows may repeat.  Returns distinct pairs ``a`` (the hub) and ``b``.
     """
-    shared = buckets.join(buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "bucket")
+    # most buckets hold one member: only the others go through the joins below
+    crowded = (buckets.groupBy("bucket").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+               .where("first < last").select("bucket"))
+    members = buckets.join(crowded.hint("shuffle_hash"), "bucket", "left_semi").distinct().checkpoint()
+    shared = members.join(members.groupBy("bucket").agg(F.count("*").alias("n")), "bucket")
     fame = shared.groupBy("id").agg(F.sum("n").alias("fame"))
     known = shared.join(fame, "id").select("bucket", "id", "fame")
     hubs = known.groupBy("bucket").agg(F.max("fame").alias("fame"), F.min("id").alias("first"))

@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,22 +62,30 @@ def signatures(lines: list[str], size: int, bins: int) -> np.ndarray:
     return table
 
 
+def _band_codes(lines: list[str], size: int, bands: int, rows: int) -> np.ndarray:
+    table = signatures(lines, size, bands * rows).reshape(-1, bands, rows)
+    code = np.broadcast_to(np.arange(1, bands + 1, dtype=np.uint64), table.shape[:2])
+    for i in range(rows):
+        code = mix(code * np.uint64(BASE) + table[:, :, i])
+    return code.view(np.int64).ravel()
+
+
 def _sign(batches: Iterator[pa.RecordBatch], size: int, bands: int, rows: int):
+    """All lines without their text; ``bands`` is empty for short lines and for repeats within a batch."""
     for batch in batches:
-        ids, lines = batch.column(0).to_numpy(), batch.column(1).to_pylist()
-        length = np.fromiter(map(len, lines), np.int64, len(lines))
-        block = np.cumsum(length) // _BLOCK
-        for part in np.split(np.arange(len(lines)), np.flatnonzero(np.diff(block)) + 1):
-            here = part[length[part] >= size]
-            if not here.size:
-                continue
-            table = signatures([lines[i] for i in here.tolist()], size, bands * rows).reshape(-1, bands, rows)
-            code = np.broadcast_to(np.arange(1, bands + 1, dtype=np.uint64), table.shape[:2])
-            for i in range(rows):
-                code = mix(code * np.uint64(BASE) + table[:, :, i])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[here]), pa.FixedSizeListArray.from_arrays(pa.array(code.view(np.int64).ravel()), bands)
-                 .cast(pa.list_(pa.int64()))], ["id", "bands"])
+        lines = batch.column(3)
+        length = pc.utf8_length(lines).to_numpy()
+        signed = np.sort(np.unique(batch.column(2).to_numpy(), return_index=True)[1])
+        signed = signed[length[signed] >= size]
+        block = np.cumsum(length[signed]) // _BLOCK
+        codes = [_band_codes(lines.take(pa.array(part)).to_pylist(), size, bands, rows)
+                 for part in np.split(signed, np.flatnonzero(np.diff(block)) + 1) if part.size]
+        ends = np.zeros(len(lines) + 1, np.int32)
+        ends[signed + 1] = bands
+        values = pa.array(np.concatenate(codes) if codes else np.empty(0, np.int64))
+        yield pa.RecordBatch.from_arrays(
+            [*batch.columns[:3], pa.ListArray.from_arrays(pa.array(np.cumsum(ends, dtype=np.int32)), values)],
+            ["id", "line_no", "line_id", "bands"])
 
 
 def _verify(batches: Iterator[pa.RecordBatch], size: int, threshold: float):
@@ -108,22 +117,21 @@ def duplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     lines = (docs.where(F.col(id_col).isNotNull())
              .select(F.col(id_col).cast("long").alias("id"), F.posexplode(F.split(F.col(text_col), "\n", -1)).alias("line_no", "line"))
              .where(F.length(F.trim(F.translate("line", "\t\x0b\x0c\r", "    "))) > 0))
-    keyed = lines.withColumn("line_id", F.xxhash64("line"))
-    places = (keyed.groupBy("line_id").agg(F.count("*").alias("n"), F.min("id").alias("first_id")).checkpoint())
-    buckets = (keyed.select("line_id", "line").mapInArrow(lambda batches: _sign(batches, size, bands, rows),
-                                                          "id long, bands array<long>")
-               .select("id", F.explode("bands").alias("bucket")).distinct().checkpoint())
-    pairs = candidate_pairs(buckets).checkpoint()
+    keyed = lines.select("id", "line_no", F.xxhash64("line").alias("line_id"), "line")
+    signed = keyed.mapInArrow(lambda batches: _sign(batches, size, bands, rows),
+                              "id long, line_no int, line_id long, bands array<long>").checkpoint()
+    pairs = candidate_pairs(signed.select(F.col("line_id").alias("id"), F.explode("bands").alias("bucket"))).checkpoint()
     ids = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
-    wanted = (keyed.select("id", "line_id", "line")
-              .join(places.join(ids, "line_id").select("line_id", F.col("first_id").alias("id")), ["line_id", "id"])
+    places = (signed.join(ids.hint("shuffle_hash"), "line_id", "left_semi")
+              .groupBy("line_id").agg(F.min("id").alias("id")))
+    wanted = (keyed.join(places.hint("shuffle_hash"), ["line_id", "id"], "left_semi")
               .select("line_id", "line").distinct().checkpoint())
     links = (pairs.join(wanted.select(F.col("line_id").alias("b"), F.col("line").alias("right")), "b")
              .join(wanted.select(F.col("line_id").alias("a"), F.col("line").alias("left")), "a")
              .select("a", "b", "left", "right")
              .mapInArrow(lambda batches: _verify(batches, size, threshold), "a long, b long"))
     merged = connected_components(links)
-    grouped = (keyed.select("id", "line_no", "line_id")
+    grouped = (signed.select("id", "line_no", "line_id")
                .join(merged.select(F.col("id").alias("line_id"), "component"), "line_id", "left")
                .select("id", "line_no", F.coalesce("component", "line_id").alias("group_id")))
     first = grouped.groupBy("group_id").agg(F.min(F.struct("id", "line_no")).alias("first"))
