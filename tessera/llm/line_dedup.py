@@ -134,6 +134,8 @@ def duplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     grouped = (signed.select("id", "line_no", "line_id")
                .join(merged.select(F.col("id").alias("line_id"), "component"), "line_id", "left")
                .select("id", "line_no", F.coalesce("component", "line_id").alias("group_id")))
-    first = grouped.groupBy("group_id").agg(F.min(F.struct("id", "line_no")).alias("first"))
-    return (grouped.join(first, "group_id")
-            .select("id", "line_no", "group_id", (F.struct("id", "line_no") == F.col("first")).alias("kept")))
+    first = (grouped.groupBy("group_id").agg(F.min(F.struct("id", "line_no")).alias("first"))
+             .select("group_id", "first.id", "first.line_no", F.lit(True).alias("kept")))
+    # joined by line, not by group: one group may hold a large share of all lines
+    return (grouped.join(first, ["id", "line_no", "group_id"], "left")
+            .select("id", "line_no", "group_id", F.coalesce("kept", F.lit(False)).alias("kept")))
