@@ -379,6 +379,11 @@ def principal_components_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def patch_component_fit(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each image's patch energy that the 15 principal components capture; low for unusual images."""
+    return patches.component_fit(_kept(spark, root), _mean(spark, root), principal_components_job(spark, root))
+
+
 # ---- text -------------------------------------------------------------------------------------
 
 def tokenize(spark: SparkSession, root: str) -> DataFrame:

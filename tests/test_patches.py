@@ -182,3 +182,15 @@ def test_components_converge_or_fail(spark):
     np.testing.assert_allclose([r.eigenvalue for r in got], np.linalg.eigvalsh(full)[::-1][:15], rtol=1e-6)
     with pytest.raises(RuntimeError, match="converge"):
         P.principal_components(rows, 15, max_passes=1)
+
+
+def test_component_fit_adds_up(spark, sf001, expected):
+    fit = {r.image_id: r for r in tables.patch_component_fit(spark, sf001).collect()}
+    assert set(fit) == set(expected["pats"])
+    values, vectors = np.linalg.eigh(expected["S"])
+    for key, grid in expected["pats"].items():
+        z = np.array([(raw - expected["mean"]) * expected["w"] for _, _, raw in grid.values()])
+        np.testing.assert_allclose(fit[key].energy, (z ** 2).sum(), rtol=1e-6)
+        np.testing.assert_allclose(fit[key].captured, ((z @ vectors[:, -15:]) ** 2).sum(), rtol=1e-3)
+        np.testing.assert_allclose(fit[key].share, fit[key].captured / fit[key].energy)
+    np.testing.assert_allclose(sum(r.captured for r in fit.values()), values[-15:].sum(), rtol=1e-6)
