@@ -1,4 +1,4 @@
-"""Links between the members of buckets, and connected components of a distributed graph.
+"""Connected components of a distributed graph.
 
 Components are found by repeated contraction.  In each pass every node joins the neighbour (or itself) with the smallest
 hashed id, and the edges are rewritten between the nodes that remain.  Hashed
@@ -61,27 +61,3 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return edges.select(F.col("a").alias("id"), F.col("b").alias("component"))
     least = merged.groupBy("root").agg(F.min("id").alias("component"))
     return merged.join(least, "root").select("id", "component")
-
-
-def candidate_pairs(buckets: DataFrame) -> DataFrame:
-    """Pairs worth comparing: each member of a bucket with the bucket's two hubs.
-
-    ``buckets`` has the long columns ``bucket`` and ``id``.  The first hub is the
-    member that shares most buckets with others, which in a family of edited
-    copies is the text they come from; the second is the smallest id.  The number
-    of pairs is therefore at most twice the number of rows, however large a
-    bucket is.  Rows may repeat.  Returns distinct pairs ``a`` (the hub) and ``b``.
-    """
-    # most buckets hold one member: only the others go through the joins below
-    crowded = (buckets.groupBy("bucket").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-               .where("first < last").select("bucket"))
-    members = buckets.join(crowded.hint("shuffle_hash"), "bucket", "left_semi").distinct().checkpoint()
-    shared = members.join(members.groupBy("bucket").agg(F.count("*").alias("n")), "bucket")
-    fame = shared.groupBy("id").agg(F.sum("n").alias("fame"))
-    known = shared.join(fame, "id").select("bucket", "id", "fame")
-    hubs = known.groupBy("bucket").agg(F.max("fame").alias("fame"), F.min("id").alias("first"))
-    most = (known.join(hubs.select("bucket", "fame"), ["bucket", "fame"])
-            .groupBy("bucket").agg(F.min("id").alias("centre")))
-    pairs = (shared.select("bucket", "id").join(hubs.select("bucket", "first").join(most, "bucket"), "bucket")
-             .select(F.explode(F.array_distinct(F.array("first", "centre"))).alias("a"), F.col("id").alias("b")))
-    return pairs.where("a <> b").distinct()

@@ -15,7 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.components import candidate_pairs, connected_components, ensure_checkpoint_dir
+from tessera.llm.bucket_links import similar_groups
+from tessera.llm.components import ensure_checkpoint_dir
 from tessera.llm.text import BASE, mix
 
 SHINGLE = 6
@@ -88,19 +89,6 @@ def _sign(batches: Iterator[pa.RecordBatch], size: int, bands: int, rows: int):
             ["id", "line_no", "line_id", "bands"])
 
 
-def _verify(batches: Iterator[pa.RecordBatch], size: int, threshold: float):
-    last, bag = None, None
-    for batch in batches:
-        keep = []
-        for a, left, right in zip(batch.column(0).to_pylist(), batch.column(2), batch.column(3)):
-            if a != last:
-                last, bag = a, np.unique(character_runs([left.as_py()], size)[0])
-            other = np.unique(character_runs([right.as_py()], size)[0])
-            both = np.intersect1d(bag, other, assume_unique=True).size
-            keep.append(both >= threshold * (bag.size + other.size - both))
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-
 def duplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = THRESHOLD,
                     size: int = SHINGLE, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """Group equal and similar lines of all documents, and keep one line of each group.
@@ -120,17 +108,15 @@ def duplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     keyed = lines.select("id", "line_no", F.xxhash64("line").alias("line_id"), "line")
     signed = keyed.mapInArrow(lambda batches: _sign(batches, size, bands, rows),
                               "id long, line_no int, line_id long, bands array<long>").checkpoint()
-    pairs = candidate_pairs(signed.select(F.col("line_id").alias("id"), F.explode("bands").alias("bucket"))).checkpoint()
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
-    places = (signed.join(ids.hint("shuffle_hash"), "line_id", "left_semi")
-              .groupBy("line_id").agg(F.min("id").alias("id")))
-    wanted = (keyed.join(places.hint("shuffle_hash"), ["line_id", "id"], "left_semi")
-              .select("line_id", "line").distinct().checkpoint())
-    links = (pairs.join(wanted.select(F.col("line_id").alias("b"), F.col("line").alias("right")), "b")
-             .join(wanted.select(F.col("line_id").alias("a"), F.col("line").alias("left")), "a")
-             .select("a", "b", "left", "right")
-             .mapInArrow(lambda batches: _verify(batches, size, threshold), "a long, b long"))
-    merged = connected_components(links)
+
+    def texts_of(ids: DataFrame) -> DataFrame:
+        places = (signed.join(ids.select(F.col("id").alias("line_id")).hint("shuffle_hash"), "line_id", "left_semi")
+                  .groupBy("line_id").agg(F.min("id").alias("id")))
+        return (keyed.join(places.hint("shuffle_hash"), ["line_id", "id"], "left_semi")
+                .select(F.col("line_id").alias("id"), F.col("line").alias("text")).distinct())
+
+    merged = similar_groups(signed.select(F.col("line_id").alias("id"), F.explode("bands").alias("bucket")), texts_of,
+                            lambda line: np.unique(character_runs([line], size)[0]), threshold)
     grouped = (signed.select("id", "line_no", "line_id")
                .join(merged.select(F.col("id").alias("line_id"), "component"), "line_id", "left")
                .select("id", "line_no", F.coalesce("component", "line_id").alias("group_id")))

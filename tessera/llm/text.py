@@ -82,14 +82,3 @@ def grams(items: np.ndarray, k: int) -> np.ndarray:
         out *= np.uint64(BASE)
         out += items[i:i + n]
     return mix(out)
-
-
-def similarity(a: np.ndarray, b: np.ndarray) -> float:
-    """Jaccard similarity of two bags of hashes, repeated ones counted; 0 if both are empty."""
-    if not a.size or not b.size:
-        return 0.0
-    x, n = np.unique(a, return_counts=True)
-    y, m = np.unique(b, return_counts=True)
-    _, i, j = np.intersect1d(x, y, assume_unique=True, return_indices=True)
-    both = int(np.minimum(n[i], m[j]).sum())
-    return both / (a.size + b.size - both)

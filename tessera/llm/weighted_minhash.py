@@ -19,8 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.components import candidate_pairs, connected_components, ensure_checkpoint_dir
-from tessera.llm.text import grams, mix, similarity, word_hashes
+from tessera.llm.bucket_links import similar_groups
+from tessera.llm.components import ensure_checkpoint_dir
+from tessera.llm.text import grams, mix, word_hashes
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -104,15 +105,12 @@ def _sign(batches: Iterator[pa.RecordBatch], shingle: int, bands: int, rows: int
             ["id", "words", "bands"])
 
 
-def _verify(batches: Iterator[pa.RecordBatch], shingle: int, threshold: float):
-    last, bag = None, None
-    for batch in batches:
-        keep = []
-        for a, left, right in zip(batch.column(0).to_pylist(), batch.column(2), batch.column(3)):
-            if a != last:
-                last, bag = a, grams(word_hashes(left.as_py()), shingle)
-            keep.append(similarity(bag, grams(word_hashes(right.as_py()), shingle)) >= threshold)
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep))
+def numbered_shingles(text: str, shingle: int) -> np.ndarray:
+    """Distinct hashes of the word shingles and their repeats, so that sets of them compare like bags."""
+    items = np.sort(grams(word_hashes(text), shingle))
+    start = np.flatnonzero(np.concatenate(([True], items[1:] != items[:-1]))) if items.size else items.astype(int)
+    repeat = np.arange(items.size) - np.repeat(start, np.diff(np.append(start, items.size)))
+    return np.unique(mix(items + repeat.astype(np.uint64) * _NEXT))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -136,14 +134,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = signed.where("words is not null").groupBy("words").agg(F.min("id").alias("class_id"))
     buckets = (signed.join(classes.select(F.col("class_id").alias("id"), "words"), ["id", "words"], "left_semi")
                .select("id", F.explode("bands").alias("bucket")).distinct())
-    pairs = candidate_pairs(buckets).checkpoint()
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    wanted = texts.join(ids, "id", "left_semi").checkpoint()
-    sides = (pairs.join(wanted.select(F.col("id").alias("b"), F.col("text").alias("right")), "b")
-             .join(wanted.select(F.col("id").alias("a"), F.col("text").alias("left")), "a"))
-    links = (sides.select("a", "b", "left", "right")
-             .mapInArrow(lambda batches: _verify(batches, shingle, threshold), "a long, b long"))
-    merged = connected_components(links)
+    merged = similar_groups(buckets, lambda ids: texts.join(ids, "id", "left_semi"),
+                            lambda text: numbered_shingles(text, shingle), threshold)
     member = (signed.join(classes, "words", "left")
               .groupBy("id").agg(F.min(F.coalesce("class_id", "id")).alias("class_id"))
               .join(merged.select(F.col("id").alias("class_id"), "component"), "class_id", "left")

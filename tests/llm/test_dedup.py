@@ -84,3 +84,33 @@ def test_vectors_match_brute_force(spark):
     found = np.array([got[i].n_links for i in range(len(x))])
     assert (found <= links).all() and found.sum() >= 0.95 * links.sum()
     assert all(got[i].n_links == 0 and got[i].kept for i in range(900, 905)) and len(got) == len(table)
+
+
+def template_family(units, fresh, pairs, common, own):
+    """Pairs of copies of one template that are over 0.8 similar to their twin and about 0.75 to all others."""
+    rng = random.Random(12)
+
+    def edit(text, n):
+        text = list(text)
+        for at in rng.sample(range(len(text)), n):
+            text[at] = fresh(rng)
+        return text
+
+    return [edit(middle, own) for middle in [edit(units, common) for _ in range(pairs)] for _ in range(2)]
+
+
+def joined_twins(found, pairs):
+    group = {r.id: r.group_id for r in found.collect()}
+    return sum(group[2 * i] == group[2 * i + 1] for i in range(pairs)), len(set(group.values()))
+
+
+def test_near_twins_within_a_template_family_join(documents):
+    family = template_family(prose(12, 1600).split(), lambda rng: prose(rng.random(), 1), 200, 10, 16)
+    texts = {i: " ".join(words) for i, words in enumerate(family)}
+    assert joined_twins(weighted_minhash.near_duplicates(documents(texts)), 200) == (200, 200)
+
+
+def test_similar_lines_within_a_template_family_join(documents):
+    family = template_family(prose(13, 267), lambda rng: rng.choice("klmnopqrstuvwxyz"), 200, 8, 13)
+    texts = {i: "".join(line) for i, line in enumerate(family)}
+    assert joined_twins(line_dedup.duplicate_lines(documents(texts)), 200) == (200, 200)
