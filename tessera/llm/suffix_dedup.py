@@ -1,11 +1,9 @@
-"""Passages that repeat across documents, found with a sparse suffix array.
-
-A suffix starts at each minimiser of a text: the word whose run of ``ANCHOR``
-words has the smallest hash in some window of ``WINDOW`` runs.  The choice
-depends on content alone, so two copies of a passage keep the same suffixes.
-Each suffix carries one byte per word of the text to its right and left.  The
-suffixes of all documents are sorted by their right side; equal passages
-become neighbours, and a match is extended right and left from there.
+"""Passages that repeat across documents, found through all their runs of ``min_words`` words.
+
+A passage repeats exactly where each of its windows, the runs of ``min_words`` words,
+stands in another document too.  Most windows stand nowhere else and never leave their task:
+each has an anchor, the run of ``ANCHOR`` words in it with the smallest hash, and equal
+windows have equal anchors.  Only windows whose anchor is in several documents are compared.
 """
 
 from __future__ import annotations
@@ -22,109 +20,46 @@ from tessera.llm.text import grams, word_hashes
 
 MIN_WORDS = 50
 ANCHOR = 8
-NEIGHBOURS = 4
-ROW = "right binary, left binary, id long, at int"
-SPAN = "id long, start int, end int, other_id long, edge boolean, right binary, left binary, at int"
 
 
-def minimisers(runs: np.ndarray, window: int) -> np.ndarray:
-    """Positions that hold the smallest hash of some ``window`` neighbouring runs (the last, if tied)."""
-    n = runs.size
-    if not n:
+def window_anchors(words: np.ndarray, min_words: int) -> np.ndarray:
+    """The smallest hash of a run of ``ANCHOR`` words in each window of ``min_words`` words."""
+    if words.size < min_words:
         return np.empty(0, np.int64)
-    window = min(window, n)
-    at = np.arange(n)
-    width = 1
+    least = grams(words, ANCHOR)
+    window, width = min_words - ANCHOR + 1, 1
     while width < window:  # windows double until they are wide enough
         step = min(width, window - width)
-        size = at.size - step
-        first, second = at[:size], at[step:]
-        at = np.where(runs[first] < runs[second], first, second)
+        least = np.minimum(least[:-step], least[step:])
         width += step
-    return np.unique(at)
+    return least.view(np.int64)
 
 
-def _suffixes(batches: Iterator[pa.RecordBatch], min_words: int):
-    window = min_words - ANCHOR + 1 - 3
-    ahead, behind = min_words + 1, window
+def _anchors(batches: Iterator[pa.RecordBatch], min_words: int):
     for batch in batches:
-        rights, lefts, ids, ats = [], [], [], []
-        for id_, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            words = word_hashes(text.as_py())
-            if words.size < min_words:
-                continue
-            marks = (words >> np.uint64(56)).astype(np.uint8)
-            found = minimisers(grams(words, ANCHOR), window)
-            flipped = marks[::-1].tobytes()
-            body, n = marks.tobytes(), words.size
-            rights += [body[p:p + ahead] for p in found.tolist()]
-            lefts += [flipped[n - p:n - p + behind] for p in found.tolist()]
-            ids.append(np.full(found.size, id_))
-            ats.append(found)
-        if rights:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(rights, pa.binary()), pa.array(lefts, pa.binary()),
-                 pa.array(np.concatenate(ids), pa.int64()), pa.array(np.concatenate(ats), pa.int32())],
-                ["right", "left", "id", "at"])
-
-
-def _common(a: bytes, b: bytes) -> int:
-    """Length of the common beginning."""
-    n = min(len(a), len(b))
-    if a[:n] == b[:n]:
-        return n
-    low, high = 0, n
-    while high - low > 1:
-        middle = (low + high) // 2
-        if a[low:middle] == b[low:middle]:
-            low = middle
-        else:
-            high = middle
-    return low
-
-
-def _compare(batches: Iterator[pa.RecordBatch], min_words: int, edges: bool):
-    """Spans shared by neighbours of different documents; the first and last suffixes too if ``edges``.
-
-    The neighbours of a suffix are the last ones before it of other documents.
-    """
-    out: list = []
-    first, near = None, []  # the last suffixes of up to NEIGHBOURS documents, the nearest at the end
-
-    def flush():
-        batch = pa.RecordBatch.from_pylist(
-            [dict(zip(("id", "start", "end", "other_id", "edge", "right", "left", "at"), x)) for x in out],
-            schema=pa.schema([("id", pa.int64()), ("start", pa.int32()), ("end", pa.int32()), ("other_id", pa.int64()),
-                              ("edge", pa.bool_()), ("right", pa.binary()), ("left", pa.binary()), ("at", pa.int32())]))
-        out.clear()
-        return batch
+        found = [np.unique(window_anchors(word_hashes(text.as_py()), min_words)) for text in batch.column(1)]
+        ids = batch.column(0).take(pa.array(np.repeat(np.arange(len(found)), [x.size for x in found])))
+        yield pa.RecordBatch.from_arrays(
+            [ids, pa.array(np.concatenate(found) if found else np.empty(0, np.int64))], ["id", "anchor"])
 
-    def edge(row):
-        return (row[2], None, None, None, True, row[0], row[1], row[3])
 
+def _windows(batches: Iterator[pa.RecordBatch], min_words: int):
+    """Hash and first word number of each window with one of the document's shared anchors."""
     for batch in batches:
-        for row in zip(*(column.to_pylist() for column in batch.columns)):
-            if first is None:
-                first = row
-                if edges:
-                    out.append(edge(row))
-            if near and near[-1][2] == row[2]:
-                near.pop()
-            for other in reversed(near):
-                if other[0][:ANCHOR] != row[0][:ANCHOR]:
-                    break
-                right, left = _common(other[0], row[0]), _common(other[1], row[1])
-                if right + left >= min_words:
-                    out.append((row[2], row[3] - left, row[3] + right, other[2], False, None, None, None))
-                    out.append((other[2], other[3] - left, other[3] + right, row[2], False, None, None, None))
-                    break
-            near = [other for other in near[-NEIGHBOURS:] if other[2] != row[2]] + [row]
-        if len(out) > 4096:
-            yield flush()
-    if edges:
-        out.extend(map(edge, near))
-    if out:
-        yield flush()
+        for id_, text, shared in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
+            words = word_hashes(text.as_py())
+            at = np.flatnonzero(np.isin(window_anchors(words, min_words), shared.values.to_numpy()))
+            if at.size:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(grams(words, min_words)[at].view(np.int64)), pa.array(np.full(at.size, id_, np.int64)),
+                     pa.array(at.astype(np.int32))], ["window", "id", "start"])
+
+
+def _in_several(rows: DataFrame, key: str) -> DataFrame:
+    """Rows whose key is in more than one document, with the ``least`` id that has it."""
+    several = (rows.groupBy(key).agg(F.min("id").alias("least"), F.max("id").alias("last"))
+               .where("least < last").select(key, "least"))
+    return rows.join(several, key)
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -133,27 +68,29 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     Returns one row per passage of a document: ``id``, ``start`` and ``end`` (word numbers
     from 0, end exclusive; words are separated by white space), ``other_id`` (the smallest
-    id found to share a part of it) and ``first`` (no smaller id was found).  Overlapping
+    id that shares at least ``min_words`` words of it) and ``first`` (no smaller id does, so of
+    equal passages only the one in the smallest document is first).  Overlapping
     matches are one passage.  Case and punctuation count, white space does not.  Null,
     empty and short texts, and repeats within one document only, give no rows; neither do
     rows without an id.  Rows that share an id are read as one document.
 
-    The suffixes are range-partitioned by their text, then by document, so that a passage
-    held by very many documents spreads over tasks; the suffixes at partition borders are
-    compared in a second step, a few for each partition.
+    Windows are compared by 64-bit hashes.  Documents are counted per window within each task
+    first, so a passage may stand in any number of them.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     if min_words < ANCHOR + 8:
         raise ValueError(f"min_words must be at least {ANCHOR + 8}")
-    suffixes = (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-                .where("id is not null").mapInArrow(lambda batches: _suffixes(batches, min_words), ROW))
-    order = ["right", "left", "id", "at"]
-    found = (suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
-             .mapInArrow(lambda batches: _compare(batches, min_words, True), SPAN).checkpoint())
-    borders = (found.where("edge").select("right", "left", "id", "at").distinct().repartition(1)
-               .sortWithinPartitions(*order).mapInArrow(lambda batches: _compare(batches, min_words, False), SPAN))
-    spans = found.where("not edge").unionByName(borders).select("id", "start", "end", "other_id")
-    spans = spans.groupBy("id", "start", "end").agg(F.min("other_id").alias("other_id"))
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
+    anchors = texts.mapInArrow(lambda batches: _anchors(batches, min_words), "id long, anchor long").checkpoint()
+    shared = _in_several(anchors, "anchor").groupBy("id").agg(F.collect_set("anchor").alias("anchors"))
+    windows = (texts.join(shared, "id").select("id", "text", "anchors")
+               .mapInArrow(lambda batches: _windows(batches, min_words), "window long, id long, start int").checkpoint())
+    found = _in_several(windows, "window").checkpoint()
+    later = found.where("id > least")
+    second = later.groupBy("window").agg(F.min("id").alias("other_id"))
+    spans = (later.select("id", "start", F.col("least").alias("other_id"))
+             .unionByName(found.where("id = least").join(second, "window").select("id", "start", "other_id"))
+             .withColumn("end", F.col("start") + min_words))
     before = Window.partitionBy("id").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
     upto = Window.partitionBy("id").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, 0)
     return (spans.withColumn("fresh", (F.col("start") > F.coalesce(F.max("end").over(before), F.lit(-1))).cast("int"))

@@ -59,6 +59,16 @@ def test_shared_passage_is_found_with_its_borders(documents):
     assert rows(got, "id", "start", "end", "other_id") == {(1, 40, 100, 2), (2, 10, 70, 1)}
 
 
+def test_passage_before_a_common_phrase_is_found(documents):
+    phrase = prose(20, 35)
+    texts = {i: f"{prose(100 + i, 30)} {phrase} {prose(900 + i, 30)}" for i in range(300)}
+    for i in range(20):
+        shared = f"{prose(2000 + i, 17)} {phrase}"
+        texts |= {1000 + 2 * i + j: f"{prose(3000 + 2 * i + j, 30)} {shared} {prose(4000 + 2 * i + j, 30)}" for j in (0, 1)}
+    got = suffix_dedup.repeated_passages(documents(texts))
+    assert rows(got, "id", "start", "end", "other_id") == {(i, 30, 82, i ^ 1) for i in range(1000, 1040)}
+
+
 def test_similar_lines_keep_the_first(documents):
     line = prose(11, 20)
     got = line_dedup.duplicate_lines(documents({1: f"other line\n{line}", 2: f"{line}!\n\nshort", 3: "short"}))
