@@ -69,6 +69,13 @@ def test_passage_before_a_common_phrase_is_found(documents):
     assert rows(got, "id", "start", "end", "other_id") == {(i, 30, 82, i ^ 1) for i in range(1000, 1040)}
 
 
+def test_only_one_copy_of_a_common_passage_is_first(documents):
+    shared = prose(21, 60)
+    got = suffix_dedup.repeated_passages(documents({
+        i: f"{prose(5000 + i, 30)} {shared} {prose(6000 + i, 30)}" for i in range(300)}))
+    assert rows(got, "id", "start", "end", "first") == {(i, 30, 90, i == 0) for i in range(300)}
+
+
 def test_similar_lines_keep_the_first(documents):
     line = prose(11, 20)
     got = line_dedup.duplicate_lines(documents({1: f"other line\n{line}", 2: f"{line}!\n\nshort", 3: "short"}))
