@@ -140,9 +140,10 @@ def similar_groups(buckets: DataFrame, texts_of: Callable[[DataFrame], DataFrame
              .join(texts.select(F.col("id").alias("a"), F.col("text").alias("left")), "a")
              .select("a", "b", "left", "right")
              .mapInArrow(lambda batches: _verify(batches, runs, threshold), "a long, b long").checkpoint())
-    apart = _apart(hubs, connected_components(links))
+    merged = connected_components(links)
+    apart = _apart(hubs, merged)
     if apart.isEmpty():
-        return connected_components(links)
+        return merged
     blocks = (apart.join(texts.select("id", F.length("text").alias("length")), "id").groupBy("bucket")
               .agg(F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("length") / BLOCK_CHARACTERS)).cast("int").alias("blocks")))
     key = ["bucket", "low", "high"]
@@ -154,4 +155,4 @@ def similar_groups(buckets: DataFrame, texts_of: Callable[[DataFrame], DataFrame
            .join(texts, "id").select(*key, "id", "group", "part", "text")
            .repartition(*key).sortWithinPartitions(*key)
            .mapInArrow(lambda batches: _meet_all(batches, runs, threshold), "a long, b long"))
-    return connected_components(links.unionByName(met))
+    return connected_components(merged.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(met))

@@ -131,3 +131,12 @@ def test_similar_lines_within_a_template_family_join(documents):
     family = template_family(prose(13, 267), lambda rng: rng.choice("klmnopqrstuvwxyz"), 200, 8, 13)
     texts = {i: "".join(line) for i, line in enumerate(family)}
     assert joined_twins(line_dedup.duplicate_lines(documents(texts)), 200) == (200, 200)
+
+
+def test_components_of_a_long_chain_and_of_their_own_result(spark):
+    chain = spark.range(2000).selectExpr("id + 5 a", "id + 6 b")
+    first = components.connected_components(chain)
+    again = components.connected_components(first.selectExpr("id a", "component b").union(spark.sql("select 2005L, 7000L")))
+    assert first.groupBy("component").count().collect() == [(5, 2001)]
+    assert again.groupBy("component").count().collect() == [(5, 2002)]
+    assert first._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1 << 40
