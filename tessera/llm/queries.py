@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import (bpe, exact_dedup, line_dedup, mixing, secret_scan, suffix_dedup, token_shards, toxicity,
+from tessera.llm import (bpe, exact_dedup, language_id, line_dedup, mixing, secret_scan, suffix_dedup, token_shards, toxicity,
                          vector_dedup, weighted_minhash)
 from tessera.session import work_dir
 
@@ -34,8 +34,8 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return weighted_minhash.near_duplicates(_table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
 
 
-def _held_out(id_: str) -> Column:
-    return F.crc32(F.col(id_).cast("string")) % 5 == 0
+def _held_out(id_: str, parts: int = 5, part: int = 0) -> Column:
+    return F.crc32(F.col(id_).cast("string")) % parts == part
 
 
 def fit_toxicity(spark: SparkSession, folder: str) -> toxicity.Model:
@@ -114,3 +114,11 @@ def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of equal and similar lines across documents, and the line of each group that stays."""
     return line_dedup.duplicate_lines(_table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document; a quarter of the documents is held out to judge the answers by."""
+    docs = _table(spark, folder, "documents")
+    model = language_id.fit(docs.where(~_held_out("doc_id", 4, 2)))
+    return language_id.identify(docs, model).select(
+        F.col("id").alias("doc_id"), _held_out("id", 4, 2).alias("held_out"), "lang_pred", "score")
