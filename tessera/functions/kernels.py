@@ -2,8 +2,8 @@
 
 These run inside Arrow-batched UDFs on the executors, one image (or tile) at
 a time.  They never see more than one image, so their memory is bounded by
-the image size; the median works in row strips so that its k×k window copy
-stays below a fixed budget whatever the image size.
+the image size; the median works in row strips, so that its window counts stay
+below a fixed budget whatever the image size.
 
 Border rules:
 
@@ -19,8 +19,8 @@ from __future__ import annotations
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-# Budget, in window elements, for one strip of the median filter.
-_MEDIAN_STRIP_ELEMENTS = 1 << 24
+# Samples in one strip of the median filter; its counts then stay in the processor's cache.
+_MEDIAN_STRIP = 1 << 17
 
 # Sobel taps for kernel sizes 3, 5 and 7: derivative taps, then smoothing taps.
 SOBEL_TAPS = {
@@ -75,6 +75,49 @@ def _span(n: int, lo: int, hi: int, r: int, rule) -> np.ndarray:
     return idx[lo:len(idx) - hi]
 
 
+def _window_sums(a: np.ndarray, k: int, step: int, axis: int) -> np.ndarray:
+    """Sums of ``k`` values that lie ``step`` apart along ``axis`` (1 or 2), in about 2·log2(k) additions."""
+    length = a.shape[axis] - (k - 1) * step
+
+    def part(x, start, size):
+        return x[:, start:start + size] if axis == 1 else x[:, :, start:start + size]
+
+    total, done, width = None, 0, 1
+    while width <= k:
+        if k & width:
+            piece = part(a, done * step, length)
+            total = piece if total is None else total + piece
+            done += width
+        if 2 * width <= k:
+            size = a.shape[axis] - width * step
+            a = part(a, 0, size) + part(a, width * step, size)
+        width *= 2
+    return total
+
+
+def _median_by_levels(padded: np.ndarray, k: int, channels: int) -> np.ndarray:
+    """k×k median of rows of interleaved samples.
+
+    The median reaches a level where more than half of the window does.  So each level that
+    occurs needs one comparison and one window count, whose cost hardly depends on k.
+    """
+    count_type = np.uint8 if k * k < 1 << 8 else np.uint16 if k * k < 1 << 16 else np.uint32
+    height, width = padded.shape[0] - k + 1, padded.shape[1] - (k - 1) * channels
+    out = np.empty((height, width), np.uint8)
+    rows = max(k, _MEDIAN_STRIP // padded.shape[1])
+    for y in range(0, height, rows):
+        strip = padded[y:y + rows + k - 1]
+        levels = np.flatnonzero(np.bincount(strip.ravel(), minlength=256)).astype(np.uint8)
+        reached = np.zeros((strip.shape[0] - k + 1, width), np.uint8)
+        some = max(1, _MEDIAN_STRIP // strip.size)  # levels of a small strip go together
+        for at in range(1, levels.size, some):
+            above = (strip >= levels[at:at + some, None, None]).astype(count_type)
+            counts = _window_sums(_window_sums(above, k, 1, 1), k, channels, 2)
+            reached += np.add.reduce(counts > k * k // 2, axis=0, dtype=np.uint8)
+        out[y:y + rows] = levels[reached]
+    return out
+
+
 def median_filter(img: np.ndarray, k: int, core=None) -> np.ndarray:
     """k×k median of every channel of an H×W×C uint8 image, clamp border.
 
@@ -92,16 +135,7 @@ def median_filter(img: np.ndarray, k: int, core=None) -> np.ndarray:
     h, w = h - top - bottom, w - left - right
     if k == 3:
         return _median3(padded, h, w)
-    out = np.empty((h, w, c), dtype=img.dtype)
-    kk = k * k
-    mid = kk // 2
-    rows = max(1, _MEDIAN_STRIP_ELEMENTS // (w * c * kk))
-    for y in range(0, h, rows):
-        ye = min(h, y + rows)
-        win = sliding_window_view(padded[y:ye + 2 * r], (k, k), axis=(0, 1))
-        flat = win.reshape(ye - y, w, c, kk)
-        out[y:ye] = np.partition(flat, mid, axis=-1)[..., mid]
-    return out
+    return _median_by_levels(padded.reshape(padded.shape[0], -1), k, c).reshape(h, w, c)
 
 
 def _correlate_separable(padded: np.ndarray, taps_x, taps_y, h: int, w: int) -> np.ndarray:

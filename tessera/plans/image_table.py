@@ -8,17 +8,26 @@ changed, a late older version cannot replace a newer one, an exact repeat
 changes nothing, and a load that is retried after a failure (possibly
 appending the same rows twice) gives the same table.  A failed load leaves
 the table as it was: readers only see committed files.
+
+Compaction bounds the log.  It writes the newest versions beside it and then publishes, in
+one step, that these stand for the log files it has read.  Loads go on meanwhile: files
+that it has not read stay part of the log.
 """
 
 from __future__ import annotations
 
+import uuid
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera import schema
 from tessera.sources import files as landing
+from tessera.sources import manifest
 
 LOG = "log"
+COMPACTED = "compacted"
 
 _LOG_COLUMNS = ["path", "modification_time", "height", "width", "nChannels", "mode", "data", "error"]
 
@@ -47,8 +56,23 @@ def append_all_versions(files: DataFrame, table: str) -> None:
     landing.decode_rows(versions).select(*_LOG_COLUMNS).write.mode("append").parquet(f"{table}/{LOG}")
 
 
+def _log_files(log: DataFrame) -> list[str]:
+    return sorted(map(unquote, log.inputFiles()))
+
+
+def _entries(spark: SparkSession, state: manifest.State, log: DataFrame) -> DataFrame:
+    """The compacted entries, and those of the log files that came after them."""
+    if not state.version:
+        return log
+    late = sorted(set(_log_files(log)) - set(state.parts["replaced"]))
+    entries = spark.read.schema(log.schema).parquet(*state.parts[COMPACTED])
+    return entries.unionByName(spark.read.schema(log.schema).parquet(*late)) if late else entries
+
+
 def read_log(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(f"{table}/{LOG}")
+    """Every logged version that no compaction has dropped."""
+    state = manifest.current(spark, table)
+    return _entries(spark, state, spark.read.parquet(f"{table}/{LOG}"))
 
 
 def read_image_table(spark: SparkSession, table: str) -> DataFrame:
@@ -67,12 +91,23 @@ def upsert_image_files(files: DataFrame, table: str) -> None:
     append_versions(files, table)
 
 
-def compact(spark: SparkSession, table: str, output: str) -> None:
-    """Write the table's newest versions (decodable or not) as a fresh log at ``output``.
+def compact(spark: SparkSession, table: str) -> None:
+    """Replace the log by its newest versions only, undecodable ones included.
 
-    Use it to bound the log's growth: readers then point at ``output``.
+    Versions that are loaded meanwhile are kept.  If compaction fails, the log stays as it was;
+    compacting again changes nothing.  Replaced files stay on disk for readers that still use
+    them; ``replaced_files`` names them.
     """
-    newest_versions(read_log(spark, table)).write.mode("errorifexists").parquet(f"{output}/{LOG}")
+    state = manifest.current(spark, table)
+    log = spark.read.parquet(f"{table}/{LOG}")
+    output = f"{table}/{COMPACTED}/{uuid.uuid4().hex}"
+    newest_versions(_entries(spark, state, log)).write.mode("errorifexists").parquet(output)
+    manifest.publish(spark, table, {COMPACTED: [output], "replaced": _log_files(log)}, state)
+
+
+def replaced_files(spark: SparkSession, table: str) -> list[str]:
+    """Log files that compaction has replaced, and that may be deleted once no reader uses them."""
+    return manifest.current(spark, table).parts.get("replaced", [])
 
 
 def build_and_merge(files: DataFrame, table: str, cutoff) -> DataFrame:

@@ -20,7 +20,7 @@ from tessera import schema, session
 from tessera.functions import image as imgf
 from tessera.operators import colour, images, patches, words
 from tessera.operators import tiles as T
-from tessera.plans import bundle_jobs, image_table, landing, text_jobs
+from tessera.plans import bundle_jobs, image_table, landing, patch_statistics, text_jobs
 from tessera.sources import bundle as bundles
 from tessera.sources import files as landing_files
 from tessera.sources import matrix, pgm
@@ -33,6 +33,7 @@ log = logging.getLogger(__name__)
 HEAD_PATH = "/corpus/shared/archive_dump.txt"
 FULL_SIZE = ("full_height", "full_width")
 UPSERT_CUTOFF = datetime.datetime(2026, 7, 1, tzinfo=datetime.timezone.utc)
+CAPTURE_CUTOFF = UPSERT_CUTOFF
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -209,11 +210,11 @@ def blur_job_from_landing(spark: SparkSession, root: str) -> DataFrame:
 
 
 def image_table_compaction(spark: SparkSession, root: str) -> DataFrame:
-    """The image-table log of all file versions, rewritten as its newest versions only."""
-    work = session.work_dir(spark, "image_table_compaction")
-    image_table.append_all_versions(_files(spark, root), f"{work}/table")
-    image_table.compact(spark, f"{work}/table", f"{work}/compacted")
-    return image_table.read_log(spark, f"{work}/compacted").select(
+    """The image-table log of all file versions, replaced by its newest versions only."""
+    table = session.work_dir(spark, "image_table_compaction")
+    image_table.append_all_versions(_files(spark, root), table)
+    image_table.compact(spark, table)
+    return image_table.read_log(spark, table).select(
         "path", "modification_time", F.col("error").isNull().alias("decodable"), "height", "width", "data")
 
 
@@ -366,6 +367,15 @@ def patch_covariance_job(spark: SparkSession, root: str) -> DataFrame:
     return bundle_jobs.read_patch_covariance(spark, out)
 
 
+def patch_covariance_update_job(spark: SparkSession, root: str) -> DataFrame:
+    """Patch statistics of the images captured before July 2026, brought up to date with all later ones."""
+    bundle, store = _bundle(spark, root), session.work_dir(spark, "patch_covariance_update_job")
+    earlier = F.coalesce(F.col("header.captured_at") < F.lit(CAPTURE_CUTOFF).cast("timestamp"), F.lit(False))
+    patch_statistics.run_patch_covariance_update_job(bundle.where(earlier), store)
+    patch_statistics.run_patch_covariance_update_job(bundle.where(~earlier), store)
+    return patch_statistics.read_patch_statistics(spark, store)
+
+
 def read_matrix_cells(spark: SparkSession, root: str) -> DataFrame:
     """The stored mean matrix read back one row per cell."""
     out = _run(spark, "read_matrix_cells", bundle_jobs.run_compute_mean_job, _bundle(spark, root))

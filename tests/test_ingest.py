@@ -3,6 +3,7 @@
 import datetime
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tessera import schema
@@ -63,8 +64,46 @@ def test_compaction_keeps_the_table(spark, sf001, tmp_out):
     image_table.build_and_merge(files, table, tables.UPSERT_CUTOFF)
     image_table.upsert_image_files(files, table)
     before = sorted((r.path, r.data) for r in image_table.read_image_table(spark, table).collect())
-    compacted = tmp_out + "/compacted"
-    image_table.compact(spark, table, compacted)
-    after = sorted((r.path, r.data) for r in image_table.read_image_table(spark, compacted).collect())
+    image_table.compact(spark, table)
+    after = sorted((r.path, r.data) for r in image_table.read_image_table(spark, table).collect())
     assert before == after
-    assert image_table.read_log(spark, compacted).count() == files.select("path").distinct().count()
+    assert image_table.read_log(spark, table).count() == files.select("path").distinct().count()
+
+
+def test_compaction_keeps_what_arrives_and_survives_failure(spark, tmp_out, monkeypatch):
+    t0 = datetime.datetime(2026, 3, 1, tzinfo=datetime.timezone.utc)
+    table = tmp_out + "/a table"
+
+    def load(name, hours, value):
+        content = png(1, 1, 2, bytes([value] * 3)) if value else b"bad"
+        row = (f"file:///{name}", t0 + datetime.timedelta(hours=hours), len(content), content)
+        image_table.upsert_image_files(spark.createDataFrame([row], schema.BINARY_FILES), table)
+
+    def log():
+        return sorted((r.path, r.modification_time.hour, r.data and r.data[0]) for r in image_table.read_log(spark, table).collect())
+
+    load("a", 1, 10), load("a", 3, 0), load("b", 1, 20)
+    first = log()
+    publish = image_table.manifest.publish
+
+    def fail(*args):
+        raise OSError("made up for the test")
+
+    monkeypatch.setattr(image_table.manifest, "publish", fail)
+    with pytest.raises(OSError):
+        image_table.compact(spark, table)
+    assert log() == first and len(first) == 3
+
+    def late(*args):
+        load("b", 2, 21)  # arrives after compaction has read the log
+        publish(*args)
+
+    monkeypatch.setattr(image_table.manifest, "publish", late)
+    image_table.compact(spark, table)
+    assert len(log()) == 3 and len(image_table.replaced_files(spark, table)) == 3
+    monkeypatch.setattr(image_table.manifest, "publish", publish)
+    load("a", 2, 11)  # older than the undecodable version: must not bring the path back
+    for _ in range(2):
+        image_table.compact(spark, table)
+        assert [(path, value) for path, _, value in log()] == [("file:///a", None), ("file:///b", 21)]
+    assert [r.path for r in image_table.read_image_table(spark, table).collect()] == ["file:///b"]
