@@ -3,9 +3,12 @@
 import os
 
 import numpy as np
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from pngs import png
+from tessera.operators import patches
 from tessera.plans import bundle_jobs, landing, tables, text_jobs
 from tessera.sources.files import read_images
 from tessera.sources.text import read_text_lines
@@ -44,3 +47,20 @@ def test_image_folder_to_median_and_to_bundle(spark, tmp_path):
     np.testing.assert_allclose(bundle.first().raster["values"], px.ravel() / 255, rtol=1e-6)
     bundle_jobs.run_box_blur_job(bundle, str(tmp_path / "blurred"))
     assert spark.read.parquet(str(tmp_path / "blurred")).count() == 1
+
+
+def test_packed_photographs_share_files_of_a_given_size(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for i in range(40):
+        (tmp_path / f"in/{i}.png").write_bytes(png(20, 70, 2, bytes([i]) * 4200, [0]))
+    frames = read_images(spark, str(tmp_path / "in"))
+    frames = frames.union(frames.limit(5))
+    for name, file_bytes, files in (("one", 1 << 28, 1), ("more", 20 * 70 * 24 * 10, 4)):
+        out = str(tmp_path / name)
+        bundle_jobs.run_pack_image_bundle(frames, out, file_bytes)
+        bundle = spark.read.parquet(out)
+        assert len(bundle.inputFiles()) <= files + 1 and bundle.count() == 40
+    assert bundle_jobs.pixel_average(bundle).count() == 1
+    assert patches.extract_patches(patches.kept_images(bundle, 16), 16, (2, 2)).count() == 160
+    with pytest.raises(AnalysisException):
+        bundle_jobs.run_pack_image_bundle(frames, out)
