@@ -158,12 +158,16 @@ def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "lang", id
     """
     rows = (labelled.select(F.col(id_col).alias("id"), F.col(label_col).cast("string").alias("label"), F.col(text_col).alias("text"))
             .where("id is not null and label is not null and text is not null"))
-    labels = rows.agg(F.countDistinct("label")).first()[0]
-    if not 1 <= labels <= sample_rows:
-        raise ValueError(f"cannot learn {labels} languages from {sample_rows} texts")
-    turn = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("id"), "id"))
-    chosen = (rows.select("label", "id").withColumn("turn", turn).where(F.col("turn") <= sample_rows // labels)
-              .select("id").distinct())
+    sizes = rows.groupBy("label").agg(F.count("*").alias("size")).limit(sample_rows + 1).collect()
+    if not 1 <= len(sizes) <= sample_rows:
+        raise ValueError(f"cannot learn {len(sizes)} languages from {sample_rows} texts")
+    each = sample_rows // len(sizes)
+    # a language's share of hashes that holds enough texts; only these are ranked
+    shares = rows.sparkSession.createDataFrame([(r.label, min(1.0, (2 * each + 50) / r.size)) for r in sizes], "label string, share double")
+    place = F.pmod(F.xxhash64("id"), F.lit(1 << 40)) / float(1 << 40)
+    turn = F.row_number().over(Window.partitionBy("label").orderBy("place", "id"))
+    chosen = (rows.select("label", "id", place.alias("place")).join(F.broadcast(shares), "label").where("place < share")
+              .withColumn("turn", turn).where(F.col("turn") <= each).select("id").distinct())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

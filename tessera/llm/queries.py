@@ -41,7 +41,7 @@ def _held_out(id_: str, parts: int = 5, part: int = 0) -> Column:
 def fit_toxicity(spark: SparkSession, folder: str) -> toxicity.Model:
     """Train on the labelled documents outside the held-out fifth."""
     labels = _table(spark, folder, "labels").select("doc_id", "toxic").where(~_held_out("doc_id"))
-    return toxicity.fit(_table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.fit(_table(spark, folder, "documents"), labels)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

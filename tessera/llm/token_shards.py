@@ -2,9 +2,10 @@
 
 Texts are encoded in the order of their ids, an end id after each, and packed into
 blocks.  In each block frequent pairs of neighbouring ids are replaced by new ids,
-again and again (Re-Pair).  A block stores its rules, how many ids each new id
-stands for, and where each document starts, so one document can be read without
-expanding the others.  Blocks are rows of a Parquet table.
+again and again (Re-Pair), for a fixed number of passes and as long as pairs are frequent;
+rarer repetition stays as it is.  A block stores its rules, how many ids each new id
+stands for, and where each document starts, so one document, or any stretch of it, can be
+read without expanding the rest.  Blocks are rows of a Parquet table.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,8 +29,9 @@ LEAST_PAIRS = 64
 SLOT_BITS = 17
 END_ID = 2
 
-BLOCK = ("first_id long, last_id long, n_ids long, doc_ids binary, doc_starts binary, "
-         "doc_sizes binary, base long, rules binary, body binary")
+# ``part`` numbers the ranges of ids in order; ``before`` counts the ids of the same part ahead of the block
+BLOCK = ("part int, before long, n_ids long, doc_ids binary, doc_starts binary, doc_sizes binary, "
+         "base long, rules binary, rule_sizes binary, body binary")
 
 
 @dataclass
@@ -39,6 +42,12 @@ class Grammar:
     rules: np.ndarray
     body: np.ndarray
 
+    @classmethod
+    def of(cls, block: dict) -> Grammar:
+        """The grammar stored in a block."""
+        return cls(block["base"], np.frombuffer(block["rules"], "<u4").reshape(-1, 2).astype(np.int64),
+                   np.frombuffer(block["body"], "<u4"))
+
     def sizes(self) -> np.ndarray:
         """How many original ids each rule stands for."""
         out = np.ones(len(self.rules), np.int64)
@@ -125,10 +134,15 @@ def _vocabulary(path: str) -> tuple[Pieces, int]:
             library.get_vocab_size())
 
 
+_ARROW = pa.schema([("part", pa.int32()), ("before", pa.int64()), ("n_ids", pa.int64()), ("doc_ids", pa.binary()),
+                    ("doc_starts", pa.binary()), ("doc_sizes", pa.binary()), ("base", pa.int64()), ("rules", pa.binary()),
+                    ("rule_sizes", pa.binary()), ("body", pa.binary())])
+
+
 def _pack(batches: Iterator[pa.RecordBatch], path: str, end_id: int):
     pieces, base = _vocabulary(path)
     end = np.array([end_id], "<u4").tobytes()
-    docs, parts, size = [], [], 0
+    docs, parts, size, before = [], [], 0, 0
 
     def block():
         ids = np.frombuffer(b"".join(parts), "<u4")
@@ -139,11 +153,12 @@ def _pack(batches: Iterator[pa.RecordBatch], path: str, end_id: int):
         marks = np.searchsorted(np.flatnonzero(ids == end_id), ends - 1)
         starts = np.concatenate(([0], starts[1:][marks]))
         return pa.RecordBatch.from_pylist([{
-            "first_id": docs[0], "last_id": docs[-1], "n_ids": ids.size,
+            "part": TaskContext.get().partitionId(), "before": before, "n_ids": ids.size,
             "doc_ids": np.array(docs, "<i8").tobytes(), "doc_starts": starts.astype("<i8").tobytes(),
             "doc_sizes": np.diff(ends, prepend=0).astype("<i8").tobytes(),
-            "base": base, "rules": grammar.rules.astype("<u4").tobytes(), "body": grammar.body.astype("<u4").tobytes(),
-        }])
+            "base": base, "rules": grammar.rules.astype("<u4").tobytes(),
+            "rule_sizes": grammar.sizes().astype("<i8").tobytes(), "body": grammar.body.astype("<u4").tobytes(),
+        }], schema=_ARROW)
 
     for batch in batches:
         for id_, text in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -152,7 +167,7 @@ def _pack(batches: Iterator[pa.RecordBatch], path: str, end_id: int):
             size += len(parts[-1]) // 4
             if size >= BLOCK_IDS:
                 yield block()
-                docs, parts, size = [], [], 0
+                docs, parts, size, before = [], [], 0, before + size
     if docs:
         yield block()
 
@@ -170,19 +185,26 @@ def write_shards(docs: DataFrame, path: str, tokenizer_path: str, id_col: str =
      .mapInArrow(lambda batches: _pack(batches, tokenizer_path, end_id), BLOCK).write.parquet(path))
 
 
-def read_document(block: dict, number: int) -> np.ndarray:
-    """The ids of one document of a block, without expanding the others."""
-    starts = np.frombuffer(block["doc_starts"], "<i8")
-    grammar = Grammar(block["base"], np.frombuffer(block["rules"], "<u4").reshape(-1, 2).astype(np.int64),
-                      np.frombuffer(block["body"], "<u4"))
-    return grammar.expand(grammar.body[starts[number]:starts[number + 1]])
+def read_document(block: dict, number: int, start: int = 0, stop: int | None = None) -> np.ndarray:
+    """The ids ``start`` to ``stop`` of one document of a block (default: all, its end id included).
+
+    Only the part of the block that holds these ids is expanded.
+    """
+    grammar, starts = Grammar.of(block), np.frombuffer(block["doc_starts"], "<i8")
+    part = grammar.body[starts[number]:starts[number + 1]]
+    size = np.ones(part.size, np.int64)
+    size[part >= grammar.base] = np.frombuffer(block["rule_sizes"], "<i8")[part[part >= grammar.base] - grammar.base]
+    ends = np.cumsum(size)
+    stop = int(ends[-1]) if stop is None else min(stop, int(ends[-1]))
+    first, last = np.searchsorted(ends, start, "right"), np.searchsorted(ends, stop, "left") + 1
+    skipped = start - int(ends[first - 1]) if first else start
+    return grammar.expand(part[first:last])[skipped:skipped + max(stop - start, 0)]
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]):
     for batch in batches:
         for block in batch.to_pylist():
-            grammar = Grammar(block["base"], np.frombuffer(block["rules"], "<u4").reshape(-1, 2).astype(np.int64),
-                              np.frombuffer(block["body"], "<u4"))
+            grammar = Grammar.of(block)
             sizes = np.frombuffer(block["doc_sizes"], "<i8")
             ends = np.cumsum(sizes)
             ids = grammar.expand(grammar.body).tobytes()
@@ -190,7 +212,7 @@ def _unpack(batches: Iterator[pa.RecordBatch]):
                 here = slice(at, at + 512)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.frombuffer(block["doc_ids"], "<i8")[here]),
-                     pa.array((ends - sizes)[here] + block["ahead"]), pa.array(sizes[here]),
+                     pa.array((ends - sizes)[here] + block["ahead"] + block["before"]), pa.array(sizes[here]),
                      pa.array([ids[4 * (e - n):4 * e] for e, n in zip(ends[here].tolist(), sizes[here].tolist())],
                               pa.binary())], ["id", "start", "n_ids", "ids"])
 
@@ -198,10 +220,12 @@ def _unpack(batches: Iterator[pa.RecordBatch]):
 def read_shards(spark: SparkSession, path: str) -> DataFrame:
     """Read all documents back: ``id``, ``start`` (ids of all documents before it), ``n_ids`` and ``ids``.
 
-    Only the sizes of blocks, one narrow row for about a million ids, are summed in order.
+    Blocks stay where they are read: each knows its place in its part, and only the sizes of the
+    parts, one number for each task that wrote, are summed in order and sent to all tasks.
     """
     blocks = spark.read.schema(BLOCK).parquet(path)
-    before = Window.orderBy("first_id", "last_id").rowsBetween(Window.unboundedPreceding, -1)
-    ahead = blocks.select("first_id", "last_id", "n_ids", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("ahead"))
-    return (blocks.join(ahead, ["first_id", "last_id", "n_ids"])
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    ahead = (blocks.groupBy("part").agg(F.sum("n_ids").alias("n"))
+             .select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("ahead")))
+    return (blocks.join(F.broadcast(ahead), "part")
             .mapInArrow(_unpack, "id long, start long, n_ids long, ids binary"))

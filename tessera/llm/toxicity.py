@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -184,29 +185,30 @@ def train(texts: Sequence[str | None], labels: Sequence[int], dim: int = 8, epoc
     return Model((embed @ (weight[:, 1] - weight[:, 0])).astype(np.float32), float(bias[1] - bias[0]))
 
 
-def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", id_col: str = "doc_id",
-        sample_rows: int = 4000, sample_chars: int = 8_000_000) -> Model:
-    """Train on a sample of at most ``sample_rows`` rows and ``sample_chars`` characters.
+def fit(docs: DataFrame, labels: DataFrame, text_col: str = "text", label_col: str = "toxic", id_col: str = "doc_id",
+        sample_rows: int = 4000, sample_chars: int = 8_000_000, longest_chars: int = 100_000) -> Model:
+    """Train on at most ``sample_rows`` documents of ``docs`` that ``labels`` marks with 0 or 1.
 
-    The sample takes rows in the order of their hashed ids, up to half of them from each
-    class, so it is the same on every run.  Only this bounded sample reaches the driver.
-    Rows with a null label are left out.
+    The sample takes labels in the order of their hashed ids, up to half of them from each
+    class, so it is the same on every run.  From each class it keeps texts up to half of
+    ``sample_chars`` together, without those longer than ``longest_chars``.  Only labels are sorted;
+    the sample's ids go to all tasks, and only its texts leave them.  Rows without an id are left
+    out; of repeated ones, the one with the larger label and text counts.
     """
-    rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
-                           F.col(label_col).cast("int").alias("label")).where("label in (0, 1)")
-    cut = sample_chars // sample_rows * 4
-    texts, labels = [], []
-    for label in (1, 0):
-        part = (rows.where(F.col("label") == label).where(F.length(F.coalesce("text", F.lit(""))) <= cut)
-                .orderBy(F.xxhash64("id"), "id", "text").limit(sample_rows // 2))
-        size = 0
-        for row in part.select("text").toLocalIterator():
-            size += len(row.text or "")
-            if size > sample_chars // 2:
-                break
+    marks = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where("id is not null")
+    order = (F.xxhash64("id"), "id")
+    chosen = reduce(DataFrame.unionByName, [
+        marks.where(F.col("label") == label).orderBy(*order).limit(sample_rows // 2) for label in (1, 0)])
+    rows = (docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
+            .where(F.length("text") <= longest_chars).join(F.broadcast(chosen), "id")
+            .groupBy("id").agg(F.max(F.struct("label", "text")).alias("row")).orderBy(*order).select("row.*"))
+    texts, found, size = [], [], {0: 0, 1: 0}
+    for row in rows.toLocalIterator():
+        size[row.label] += len(row.text)
+        if size[row.label] <= sample_chars // 2:
             texts.append(row.text)
-            labels.append(label)
-    return train(texts, labels)
+            found.append(row.label)
+    return train(texts, found)
 
 
 def score_rows(docs: DataFrame, model: Model, text_col: str = "text", score_col: str = "toxicity") -> DataFrame:

@@ -45,10 +45,32 @@ def test_shards_read_back_whole_and_by_document(spark, documents, tmp_path):
     for i, text in enumerate(ODD):
         ids = library.encode(text or "", add_special_tokens=False).ids + [2]
         assert np.frombuffer(got[i].ids, "<u4").tolist() == ids == token_shards.read_document(*blocks[i]).tolist()
+        assert token_shards.read_document(*blocks[i], 5, 9_007).tolist() == ids[5:9_007]
         assert (got[i].start, got[i].n_ids) == (at, len(ids))
         at += len(ids)
 
 
+def test_repeated_rows_come_back_once_each(spark, documents, tmp_path):
+    out, text = str(tmp_path / "shards"), "one two three " * 90_000
+    token_shards.write_shards(documents([(1, text), (1, text), (None, "x"), (0, "a")]), out, os.path.join(FOLDER, "byte_bpe_50k.json"))
+    got = token_shards.read_shards(spark, out).orderBy("start").collect()
+    assert [(r.id, r.start) for r in got] == [(0, 0), (1, 2), (1, 2 + got[1].n_ids)]
+    empty = str(tmp_path / "empty")
+    token_shards.write_shards(documents([]), empty, os.path.join(FOLDER, "byte_bpe_50k.json"))
+    assert token_shards.read_shards(spark, empty).count() == 0
+
+
+def test_parts_of_documents_are_read_from_rules_within_rules():
+    ids = np.array(([5, 6, 7, 5, 6, 8] * 700 + [2]) * 3, "<u4")
+    grammar = token_shards.compress(ids, 50)
+    assert len(grammar.rules) > 2 and grammar.expand(grammar.body).tolist() == ids.tolist()
+    starts = np.concatenate(([0], np.flatnonzero(grammar.body == 2) + 1))
+    block = {"base": 50, "rules": grammar.rules.astype("<u4").tobytes(), "body": grammar.body.astype("<u4").tobytes(),
+             "rule_sizes": grammar.sizes().astype("<i8").tobytes(), "doc_starts": starts.astype("<i8").tobytes()}
+    for start, stop in ((0, None), (0, 1), (3, 3), (17, 4000), (4190, 9999), (4201, None)):
+        assert token_shards.read_document(block, 1, start, stop).tolist() == ids[4201:8402][start:stop].tolist()
+
+
 def test_secrets_match_plain_expressions():
     # Made-up credentials.
     rng = random.Random(2)
