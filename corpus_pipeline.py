@@ -1,8 +1,12 @@
 """From raw documents to token ids: filter, deduplicate, mix and encode a training corpus.
 
 Each stage takes (spark, docs, folder) and returns the documents that go on, with the
-columns it was given; the last one returns token ids.  ``folder`` holds the label table
-that the toxicity and mixing stages use.
+columns it was given, whatever they are called; the last one returns token ids.  ``folder``
+holds the label table that the toxicity and mixing stages use.
+
+Decisions on copies and shares are made by ``doc_id``.  Documents without one cannot be named by
+any group, so they go on once.  Rows that share an id go on or leave together, but for
+rows with the same text, of which one goes on from the exact stage.  An empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -14,22 +18,37 @@ from tessera.llm import bpe, exact_dedup, mixing, queries, toxicity, weighted_mi
 from tessera.session import work_dir
 
 
+def _new_name(docs: DataFrame, name: str) -> str:
+    """A column name that ``docs`` does not use yet."""
+    while name.lower() in {column.lower() for column in docs.columns}:
+        name += "_"
+    return name
+
+
+def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """The documents whose id is among the kept ones of ``kept``, and those without an id."""
+    ids = kept.where("kept").select(F.col("id").alias("doc_id"))
+    return (docs.join(ids, "doc_id", "left_semi").select(*docs.columns)
+            .unionByName(docs.where("doc_id is null")))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with a toxicity score below one half."""
-    scores = toxicity.score_rows(docs, queries.fit_toxicity(spark, folder))
-    return scores.where("toxicity < 0.5").drop("toxicity")
+    score = _new_name(docs, "toxicity")
+    scores = toxicity.score_rows(docs, queries.fit_toxicity(spark, folder), score_col=score)
+    return scores.where(F.col(score) < 0.5).drop(score)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of texts that are equal apart from white space."""
-    kept = exact_dedup.exact_duplicates(docs).where("kept").select(F.col("id").alias("doc_id"))
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    if not docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
+        docs = docs.where("doc_id is not null").dropDuplicates(["doc_id", "text"]).unionByName(docs.where("doc_id is null"))
+    return _only(docs, exact_dedup.exact_duplicates(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    kept = weighted_minhash.near_duplicates(docs).where("kept").select(F.col("id").alias("doc_id"))
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    return _only(docs, weighted_minhash.near_duplicates(docs))
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,9 +56,10 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     rows = docs.select("doc_id", "source", F.regexp_count(F.coalesce("text", F.lit("")), F.lit(mixing.WORD))
                        .cast("long").alias("words"))
     mixed = mixing.mix_sources(queries.with_quality(spark, folder, rows), quality_col="sampling_weight")
-    copies = mixed.where("copies > 0").groupBy(F.col("id").alias("doc_id")).agg(F.max("copies").alias("mix_copies"))
-    return (docs.join(copies, "doc_id").withColumn("mix_copy", F.explode(F.sequence(F.lit(1), "mix_copies")))
-            .select(*docs.columns))
+    copies, copy = _new_name(docs, "mix_copies"), _new_name(docs, "mix_copy")
+    taken = mixed.where("copies > 0").groupBy(F.col("id").alias("doc_id")).agg(F.max("copies").alias(copies))
+    return (docs.join(taken, "doc_id").withColumn(copy, F.explode(F.sequence(F.lit(1), copies)))
+            .select(*docs.columns).unionByName(docs.where("doc_id is null")))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
