@@ -71,6 +71,12 @@ def word_hashes(text: str | bytes | None) -> np.ndarray:
     return np.concatenate(parts)
 
 
+def sequence_hash(items: np.ndarray) -> int:
+    """One signed 64-bit hash for a whole non-empty sequence, equal to that of its only run of full length."""
+    total = (items * powers(BASE, items.size)[::-1]).sum(dtype=np.uint64, keepdims=True)
+    return int(mix(total).view(np.int64)[0])
+
+
 def grams(items: np.ndarray, k: int) -> np.ndarray:
     """One hash for each run of ``k`` items; a shorter, non-empty sequence is one run."""
     if not items.size:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.bucket_links import similar_groups
 from tessera.llm.components import ensure_checkpoint_dir
-from tessera.llm.text import grams, mix, word_hashes
+from tessera.llm.text import grams, mix, sequence_hash, word_hashes
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -97,7 +97,7 @@ def _sign(batches: Iterator[pa.RecordBatch], shingle: int, bands: int, rows: int
                 keys.append(None)
                 lists.append(None)
                 continue
-            keys.append(int(grams(words, words.size).view(np.int64)[0]))
+            keys.append(sequence_hash(words))
             items, counts = np.unique(grams(words, shingle), return_counts=True)
             lists.append(_bands(signature(items, counts.astype(float), bands * rows), bands, rows))
         yield pa.RecordBatch.from_arrays(
