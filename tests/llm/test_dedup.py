@@ -76,6 +76,39 @@ def test_only_one_copy_of_a_common_passage_is_first(documents):
     assert rows(got, "id", "start", "end", "first") == {(i, 30, 90, i == 0) for i in range(300)}
 
 
+def windows_in_others(texts, width):
+    """Passages by definition: every window of every document is looked up among those of all others."""
+    homes = {}
+    for i, text in texts.items():
+        words = (text or "").split()
+        for at in range(len(words) - width + 1):
+            homes.setdefault(tuple(words[at:at + width]), set()).add(i)
+    found = set()
+    for i, text in texts.items():
+        words, open_ = (text or "").split(), None
+        for at in range(len(words) - width + 1):
+            others = homes[tuple(words[at:at + width])] - {i}
+            if others and open_ and at <= open_[1]:
+                open_ = (open_[0], at + width, min(open_[2], *others))
+            elif others:
+                found.add((i, *open_)) if open_ else None
+                open_ = (at, at + width, min(others))
+        found.add((i, *open_)) if open_ else None
+    return found
+
+
+@pytest.mark.parametrize("crowd", [0, 60, 50_000])
+def test_passages_match_all_windows_compared(documents, crowd):
+    rng = random.Random(31)
+    stock = [prose(7000 + i, rng.choice([9, 20, 45, 50, 51, 70, 120])) for i in range(25)] + ["so " * 60, "a b " * 40]
+    texts = {i: " ".join(rng.choice(stock) if rng.random() < 0.6 else prose(rng.random(), rng.randint(1, 40))
+                         for _ in range(rng.randint(0, 8))) for i in range(-3, 150)}
+    texts |= {200: None, 201: "", 202: stock[6], 203: stock[6] + " end", 204: "so " * 3000}
+    got = suffix_dedup.repeated_passages(documents(texts), crowd=crowd)
+    want = windows_in_others(texts, 50)
+    assert len(want) > 100 and rows(got, "id", "start", "end", "other_id") == want
+
+
 def test_similar_lines_keep_the_first(documents):
     line = prose(11, 20)
     got = line_dedup.duplicate_lines(documents({1: f"other line\n{line}", 2: f"{line}!\n\nshort", 3: "short"}))
