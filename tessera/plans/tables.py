@@ -424,11 +424,10 @@ def head_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def word_count_stream(spark: SparkSession, root: str) -> DataFrame:
     """Running word counts over the text lines read as a stream."""
-    work = session.work_dir(spark, "word_count_stream")
-    q = streams.start_word_count_stream(spark, _stream_path(root, "text_lines"), f"{work}/counts",
-                                        f"{work}/checkpoint")
+    checkpoint = session.work_dir(spark, "word_count_stream")
+    q = streams.start_word_count_stream(spark, _stream_path(root, "text_lines"), checkpoint)
     q.awaitTermination()
-    return streams.read_word_counts(spark, f"{work}/counts")
+    return streams.read_word_counts(spark, checkpoint)
 
 
 def pgm_ingest(spark: SparkSession, root: str) -> DataFrame:

@@ -1,15 +1,13 @@
 """Structured Streaming jobs.
 
 Both jobs keep a checkpoint, so a stopped query resumes where it left off,
-and both write through ``foreachBatch`` into append-only logs whose reading
-is idempotent: a micro-batch replayed after a failure can append its rows
-again without changing the result.
+and a micro-batch replayed after a failure does not change the result.
 
 * Running word counts: new lines are de-duplicated by (path, line_no)
   against every line seen before (streaming state), tokenised, and counted
-  in a streaming aggregation whose state holds the running count per word.
-  Each micro-batch appends the words whose count changed, with the batch id;
-  the current count of a word is its value from the latest batch.
+  in a streaming aggregation.  Its state is the table of counts: it holds one
+  row per word, is committed with each micro-batch, and can be read at any time,
+  also while the stream runs, at a cost that does not grow with the batches behind it.
 * Continuous image ingest: each micro-batch decodes the newest version of
   every path it holds and appends it to the image table's log; the table is
   the newest logged version per path (see ``tessera.plans.image_table``).
@@ -42,31 +40,33 @@ def _reader(spark: SparkSession, struct, name_glob: str | None, max_files: int |
     return reader
 
 
-def start_word_count_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
+def start_word_count_stream(spark: SparkSession, source: str, checkpoint: str,
                             max_files_per_trigger: int | None = None,
                             available_now: bool = True, name_glob: str | None = None
                             ) -> StreamingQuery:
-    """Count words of Parquet text-line files arriving in folder ``source`` into ``table``.
+    """Count words of Parquet text-line files arriving in folder ``source``.
 
+    The counts live in the stream's state below ``checkpoint``; see ``read_word_counts``.
     ``name_glob`` restricts the files picked up to matching names.
     """
     reader = _reader(spark, schema.TEXT_LINES, name_glob, max_files_per_trigger)
-    counts = running_word_counts(reader.parquet(source))
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.select("word", "count", F.lit(batch_id).cast("long").alias("batch_id")) \
-            .write.mode("append").parquet(table)
-
-    writer = (counts.writeStream.outputMode("update").foreachBatch(write_batch)
+    writer = (running_word_counts(reader.parquet(source)).writeStream.outputMode("update").format("noop")
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
-def read_word_counts(spark: SparkSession, table: str) -> DataFrame:
-    """Current (word, count): each word's count from the latest batch that changed it."""
-    log = spark.read.parquet(table)
-    return log.groupBy("word").agg(F.max_by("count", "batch_id").alias("count"))
+def read_word_counts(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Current (word, count) of the stream with this checkpoint, as of its last committed batch.
+
+    The stream must have finished a batch.
+    """
+    aggregation = (spark.read.format("state-metadata").load(checkpoint)
+                   .where("operatorName = 'stateStoreSave'").select("operatorId").first())
+    if aggregation is None:
+        raise ValueError(f"no word counts have been committed below {checkpoint}")
+    state = spark.read.format("statestore").option("operatorId", aggregation.operatorId).load(checkpoint)
+    return state.select("key.word", "value.count")
 
 
 def start_image_ingest_stream(spark: SparkSession, source: str, table: str, checkpoint: str,

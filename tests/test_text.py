@@ -66,23 +66,26 @@ def test_approx_distinct_words_within_five_percent(spark, sf001):
 def test_word_count_stream_survives_restart(spark, tmp_out, sf001):
     lines = spark.read.parquet(os.path.join(sf001, "text_lines.parquet"))
     parts = lines.randomSplit([0.3, 0.3, 0.4], seed=5)
-    src, table, ckpt = tmp_out + "/src", tmp_out + "/counts", tmp_out + "/ckpt"
+    src, ckpt = tmp_out + "/src", tmp_out + "/ckpt"
     parts[0].coalesce(1).write.mode("append").parquet(src)
     parts[1].coalesce(1).write.mode("append").parquet(src)
-    q = streams.start_word_count_stream(spark, src, table, ckpt, max_files_per_trigger=1)
+    q = streams.start_word_count_stream(spark, src, ckpt, max_files_per_trigger=1)
     q.awaitTermination()
+    earlier = streams.read_word_counts(spark, ckpt)
+    counted = parts[0].union(parts[1])
+    assert {tuple(r) for r in earlier.collect()} == {tuple(r) for r in words.word_count(counted).collect()}
     # Stopped; more files land, one repeating rows already counted, then the query resumes.
     parts[2].coalesce(1).write.mode("append").parquet(src)
     parts[0].limit(200).coalesce(1).write.mode("append").parquet(src)
-    q = streams.start_word_count_stream(spark, src, table, ckpt, max_files_per_trigger=1)
+    q = streams.start_word_count_stream(spark, src, ckpt, max_files_per_trigger=1)
     q.awaitTermination()
-    got = {r.word: r["count"] for r in streams.read_word_counts(spark, table).collect()}
+    got = {r.word: r["count"] for r in streams.read_word_counts(spark, ckpt).collect()}
     expected = {r.word: r["count"] for r in words.word_count(lines).collect()}
     assert got == expected
     # A third start with nothing new changes nothing.
-    q = streams.start_word_count_stream(spark, src, table, ckpt)
+    q = streams.start_word_count_stream(spark, src, ckpt)
     q.awaitTermination()
-    assert {r.word: r["count"] for r in streams.read_word_counts(spark, table).collect()} == expected
+    assert {r.word: r["count"] for r in streams.read_word_counts(spark, ckpt).collect()} == expected
 
 
 def test_head_lines_of_raw_files_in_file_order(spark, tmp_path):
