@@ -177,7 +177,8 @@ def _in_several(rows: DataFrame, key: str, *more) -> DataFrame:
 def _crowded_spans(found: DataFrame, min_words: int) -> DataFrame:
     """Spans of hashed windows that are in several documents; counted within each task first."""
     windows = found.where("window is not null").select("id", "start", "window")
-    shared = windows.join(_in_several(windows, "window"), "window")
+    # stored, so that no grouping below asks for all rows of one window in one task
+    shared = windows.join(_in_several(windows, "window"), "window").checkpoint()
     later = shared.where("id > least")
     second = later.groupBy("window").agg(F.min("id").alias("other_id"))
     return (later.select("id", "start", F.col("least").alias("other_id"))
