@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from tessera.functions import arrowio, kernels
 
 
-def _image_struct(image) -> Column:
+def image_struct(image) -> Column:
+    """Just the fields of an image column that the functions here read."""
     image = F.col(image) if isinstance(image, str) else image
     return F.struct(image["height"].alias("height"), image["width"].alias("width"),
                     image["nChannels"].alias("nChannels"), image["data"].alias("data"))
@@ -60,7 +61,7 @@ def _median_udf(k: int):
 
 def median_filter(image, k: int = 3) -> Column:
     """k×k per-channel median (edge repeats); same shape as the input."""
-    return _median_udf(int(k))(_image_struct(image))
+    return _median_udf(int(k))(image_struct(image))
 
 
 @functools.lru_cache(maxsize=None)
@@ -77,7 +78,7 @@ def to_gray(image) -> Column:
 
     Grey input passes through; alpha is ignored.
     """
-    return _gray_udf()(_image_struct(image))
+    return _gray_udf()(image_struct(image))
 
 
 @functools.lru_cache(maxsize=None)
@@ -102,7 +103,7 @@ def _sobel_udf(k: int):
 
 def sobel_gradients(image, k: int = 3) -> Column:
     """Struct of clamped Sobel gradients ``gx``, ``gy`` of the image's grey form."""
-    return _sobel_udf(int(k))(_image_struct(image))
+    return _sobel_udf(int(k))(image_struct(image))
 
 
 @functools.lru_cache(maxsize=None)
@@ -117,7 +118,7 @@ def _edges_udf(k: int, threshold: int):
 
 def edge_map(image, k: int = 3, threshold: int = 50) -> Column:
     """One byte per pixel: 255 where gx² + gy² < threshold², else 0."""
-    return _edges_udf(int(k), int(threshold))(_image_struct(image))
+    return _edges_udf(int(k), int(threshold))(image_struct(image))
 
 
 @functools.lru_cache(maxsize=None)
@@ -131,7 +132,7 @@ def _raster_udf():
 
 def to_raster(image) -> Column:
     """Float RGB values in 0..1 (v/255), interleaved, from BGR, BGRA or grey bytes."""
-    return _raster_udf()(_image_struct(image))
+    return _raster_udf()(image_struct(image))
 
 
 @functools.lru_cache(maxsize=None)
@@ -221,6 +222,28 @@ def _channel_mean_udf():
     return means
 
 
+@functools.lru_cache(maxsize=None)
+def _balance_udf(target: tuple[float, ...]):
+    @F.arrow_udf("array<double>")
+    def balance(arr: pa.Array) -> pa.Array:
+        out = []
+        for _, _, c, px in raster_rows(arr):
+            if px is None or c != len(target) or px.size == 0:
+                out.append(None)
+                continue
+            mean = px.reshape(-1, c).mean(axis=0)
+            dark = mean == 0
+            scaled = px / np.where(dark, 1, mean) * np.where(dark, 1, target)
+            out.append(np.minimum(scaled, 1))
+        return arrowio.double_list_array(out)
+    return balance
+
+
+def balance_channels(raster, target) -> Column:
+    """Values with each channel scaled from its own mean to ``target``'s, cut at 1; black channels stay."""
+    return _balance_udf(tuple(map(float, target)))(_raster_struct(raster))
+
+
 def channel_means(raster) -> Column:
     """Struct ``r, g, b``: means over all pixels of the 1st, 2nd and 3rd interleaved value."""
     return _channel_mean_udf()(_raster_struct(raster))
@@ -336,4 +359,4 @@ def seam_differences(image, kind: str, k: int, threshold: int = 0, blocks: int =
     ``kind`` is ``median`` or ``edges`` (of the grey form).  Only the count leaves the
     Python step, so duplicates can be removed afterwards without moving pixels.
     """
-    return _seam_udf(kind, int(k), int(threshold), int(blocks))(_image_struct(image))
+    return _seam_udf(kind, int(k), int(threshold), int(blocks))(image_struct(image))

@@ -37,6 +37,21 @@ def word_count(lines: DataFrame) -> DataFrame:
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
+def text_index(lines: DataFrame) -> DataFrame:
+    """(word, path, count, files, weight): how often each file holds a word, and how much it marks the file.
+
+    ``files`` is the number of files with the word, and ``weight`` is count · ln(all files / files),
+    where files without any word count too.  Words that every file holds weigh 0.
+    """
+    total = lines.agg(F.count_distinct("path")).first()[0]
+    counts = (distinct_lines(lines).select("path", F.explode(tokens("value")).alias("word"))
+              .groupBy("word", "path").agg(F.count(F.lit(1)).alias("count")))
+    # reading ``count`` keeps both uses of the counts alike, so Spark splits and shuffles the lines once
+    spread = counts.groupBy("word").agg(F.count_if(F.col("count") > 0).alias("files"))
+    return counts.join(spread, "word").select(
+        "word", "path", "count", "files", (F.col("count") * F.log(F.lit(float(total)) / F.col("files"))).alias("weight"))
+
+
 def top_words(counts: DataFrame, k: int = 100) -> DataFrame:
     """The k most frequent words, ties by UTF-8 byte order: rank, word, count.
 

@@ -13,11 +13,12 @@ regrouping is the only shuffle and moves cores only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera import schema
 from tessera.functions import image as imgf
+from tessera.operators import objects, pyramid
 from tessera.operators import tiles as T
 from tessera.sources import files as landing
 
@@ -157,3 +158,34 @@ def run_edges_tiled_halo_job(files: DataFrame, output: str, k: int = 3, threshol
                              blocks: int = 8, partitions: int | None = None) -> None:
     """Seamless tiled edge map: one-pixel halos, 3×3 Sobel below 50 is white."""
     _write(edges_tiled_images(files, k, threshold, blocks, True, partitions), output)
+
+
+def run_tile_pyramid_job(files: DataFrame, output: str, side: int = pyramid.TILE_SIDE) -> None:
+    """Tiles of every decodable file at successively halved sizes, for viewers that zoom and pan.
+
+    The tiles of an image lie together, and a Bloom filter of the paths in each row group
+    lets ``read_tiles`` pass over files without the image.
+    """
+    frames = decoded_frames(files).sortWithinPartitions("path")
+    (pyramid.tile_pyramid(frames, side).write.mode("errorifexists")
+     .option("parquet.bloom.filter.enabled#path", "true").parquet(output))
+
+
+def read_tiles(spark: SparkSession, tiles: str, path: str, level: int, rows: tuple[int, int],
+               columns: tuple[int, int]) -> DataFrame:
+    """The tiles that cover a view of one image: first and last tile row and column of a level."""
+    return spark.read.parquet(tiles).where((F.col("path") == F.lit(path)) & (F.col("level") == level)
+                                           & F.col("tile_row").between(*rows) & F.col("tile_col").between(*columns))
+
+
+def objects_in_images(files: DataFrame, k: int = 3) -> DataFrame:
+    """(path, object, top, left, height, width, pixels): bright objects after a k×k median removed specks."""
+    img = F.col("image")
+    clean = F.struct(img["height"].alias("height"), img["width"].alias("width"), img["nChannels"].alias("nChannels"),
+                     imgf.median_filter(img, k).alias("data"))
+    return objects.count_objects(decoded_frames(files).select("path", clean.alias("image")))
+
+
+def run_count_objects_job(files: DataFrame, output: str, k: int = 3) -> None:
+    """Place and size of the bright objects in every decodable file."""
+    _write(objects_in_images(files, k), output)

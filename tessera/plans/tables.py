@@ -209,6 +209,16 @@ def blur_job_from_landing(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(_run(spark, "blur_job_from_landing", landing.run_blur_job, _files(spark, root)))
 
 
+def tile_pyramid_job(spark: SparkSession, root: str) -> DataFrame:
+    """32×32 tiles of every decodable landing file at successively halved sizes."""
+    return spark.read.parquet(_run(spark, "tile_pyramid_job", landing.run_tile_pyramid_job, _files(spark, root)))
+
+
+def count_objects_job(spark: SparkSession, root: str) -> DataFrame:
+    """Bright objects in every decodable landing file, after a 3×3 median."""
+    return spark.read.parquet(_run(spark, "count_objects_job", landing.run_count_objects_job, _files(spark, root)))
+
+
 def image_table_compaction(spark: SparkSession, root: str) -> DataFrame:
     """The image-table log of all file versions, replaced by its newest versions only."""
     table = session.work_dir(spark, "image_table_compaction")
@@ -296,6 +306,13 @@ def box_blur_job(spark: SparkSession, root: str) -> DataFrame:
                                           "raster.nChannels", "raster.values")
 
 
+def balance_colour_job(spark: SparkSession, root: str) -> DataFrame:
+    """Bundle images with their channel means brought to the collection's, written as a bundle and read back flat."""
+    out = _run(spark, "balance_colour_job", bundle_jobs.run_balance_colour_job, _bundle(spark, root))
+    return spark.read.parquet(out).select("image_id", "raster.height", "raster.width",
+                                          "raster.nChannels", "raster.values")
+
+
 def pixel_average_job(spark: SparkSession, root: str) -> DataFrame:
     """The collection's mean colour written as one '1<TAB>value' line, read back."""
     out = _run(spark, "pixel_average_job", bundle_jobs.run_pixel_average_job, _bundle(spark, root))
@@ -407,6 +424,11 @@ def word_count_job(spark: SparkSession, root: str) -> DataFrame:
     return text_jobs.read_word_counts(spark, out)
 
 
+def text_index_job(spark: SparkSession, root: str) -> DataFrame:
+    """Search index of the text files: word, path, count, files and weight."""
+    return spark.read.parquet(_run(spark, "text_index_job", text_jobs.run_text_index_job, _lines(spark, root)))
+
+
 def top_words(spark: SparkSession, root: str) -> DataFrame:
     """The 100 most frequent tokens."""
     return words.top_words(words.word_count(_lines(spark, root)), 100)

@@ -1,4 +1,4 @@
-"""Word count over text lines."""
+"""Word count and search index over text lines."""
 
 from __future__ import annotations
 
@@ -28,3 +28,18 @@ def read_word_counts(spark: SparkSession, path: str) -> DataFrame:
     text = spark.read.text(path)
     return text.select(F.substring_index("value", "\t", 1).alias("word"),
                        F.substring_index("value", "\t", -1).cast("bigint").alias("count"))
+
+
+def run_text_index_job(lines: DataFrame, output: str) -> None:
+    """Write the search index of the files, in the order of words and paths; never overwrites.
+
+    Part files hold separate ranges of words, so that reading one word opens only the
+    row groups whose range includes it.
+    """
+    lines = schema.check_schema(lines, schema.TEXT_LINES, "text lines")
+    words.text_index(lines).orderBy("word", "path").write.mode("errorifexists").parquet(output)
+
+
+def look_up(spark: SparkSession, index: str, word: str) -> DataFrame:
+    """The files that hold ``word``, those that it marks most first."""
+    return spark.read.parquet(index).where(F.col("word") == F.lit(word)).orderBy(F.desc("weight"), "path")

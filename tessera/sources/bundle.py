@@ -70,6 +70,18 @@ def valid_rgb(bundle: DataFrame) -> DataFrame:
     return bundle.where(r.isNotNull() & (r["width"] > 1) & (r["height"] > 1) & (r["nChannels"] == 3))
 
 
+def measurable_rgb(bundle: DataFrame) -> DataFrame:
+    """Entries of ``valid_rgb`` with exactly height·width·3 values, all in 0..1.
+
+    Not yet de-duplicated.
+    """
+    r = F.col("raster")
+    complete = F.size(r["values"]) == r["height"].cast("long") * r["width"] * 3
+    # NaN is greater than every number here
+    in_range = F.forall(r["values"], lambda v: v.isNotNull() & (v >= 0) & (v <= 1))
+    return valid_rgb(bundle).where(complete & in_range)
+
+
 def supported_color_space(bundle: DataFrame) -> DataFrame:
     """Entries whose header colour space is exactly RGB or LUM and whose raster is present."""
     return bundle.where(F.col("raster").isNotNull()
