@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tessera import schema
 from tessera.functions import image as imgf
-from tessera.operators import objects, pyramid
+from tessera.operators import objects, pyramid, similar
 from tessera.operators import tiles as T
 from tessera.sources import files as landing
 
@@ -189,3 +189,9 @@ def objects_in_images(files: DataFrame, k: int = 3) -> DataFrame:
 def run_count_objects_job(files: DataFrame, output: str, k: int = 3) -> None:
     """Place and size of the bright objects in every decodable file."""
     _write(objects_in_images(files, k), output)
+
+
+def run_similar_images_job(files: DataFrame, output: str, k: int = 10) -> None:
+    """The k images of the collection most like each decodable file in colour."""
+    histograms = decoded_frames(files).select("path", similar.colour_histogram("image").alias("histogram"))
+    _write(similar.most_similar(histograms, k), output)

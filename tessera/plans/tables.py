@@ -219,6 +219,11 @@ def count_objects_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(_run(spark, "count_objects_job", landing.run_count_objects_job, _files(spark, root)))
 
 
+def similar_images_job(spark: SparkSession, root: str) -> DataFrame:
+    """The ten landing images most like each decodable one in colour."""
+    return spark.read.parquet(_run(spark, "similar_images_job", landing.run_similar_images_job, _files(spark, root)))
+
+
 def image_table_compaction(spark: SparkSession, root: str) -> DataFrame:
     """The image-table log of all file versions, replaced by its newest versions only."""
     table = session.work_dir(spark, "image_table_compaction")
