@@ -24,7 +24,8 @@ THRESHOLD = 0.8
 BANDS = 12
 ROWS = 4
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
-_BLOCK = 1 << 18
+# characters hashed at a time; larger arrays leave the processor's cache
+_BLOCK = 1 << 16
 
 
 def character_runs(lines: list[str], size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -40,6 +41,8 @@ def character_runs(lines: list[str], size: int = SHINGLE) -> tuple[np.ndarray, n
         run *= np.uint64(BASE)
         run += code[i:i + n]
     start = np.cumsum(length) - length
+    if len(lines) == 1:
+        return mix(run), count
     inside = np.zeros(code.size + 1, np.int8)
     np.add.at(inside, start[count > 0], 1)
     np.add.at(inside, (start + count)[count > 0], -1)
@@ -104,7 +107,7 @@ def duplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ensure_checkpoint_dir(docs.sparkSession)
     lines = (docs.where(F.col(id_col).isNotNull())
              .select(F.col(id_col).cast("long").alias("id"), F.posexplode(F.split(F.col(text_col), "\n", -1)).alias("line_no", "line"))
-             .where(F.length(F.trim(F.translate("line", "\t\x0b\x0c\r", "    "))) > 0))
+             .where(F.col("line").rlike("[^ \\t\\x0B\\f\\r]")))
     keyed = lines.select("id", "line_no", F.xxhash64("line").alias("line_id"), "line")
     signed = keyed.mapInArrow(lambda batches: _sign(batches, size, bands, rows),
                               "id long, line_no int, line_id long, bands array<long>").checkpoint()
