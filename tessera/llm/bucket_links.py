@@ -15,34 +15,90 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.components import connected_components
+from tessera.functions import arrowio
+from tessera.llm.components import connected_components, stored
 from tessera.llm.vector_dedup import _spanning
 
 BLOCK = 512
 BLOCK_CHARACTERS = 8 << 20
 _COLUMNS = 4096
+# Buckets are dealt to this many parts by their lowest bits; a part tells them apart by 32 more bits.
+_PART_BITS = 10
+# Memberships that a task packs at a time.
+_PACKED = 1 << 21
 
 Runs = Callable[[str], np.ndarray]
 
 
-def bucket_hubs(buckets: DataFrame) -> DataFrame:
+def _pack(batches: Iterator[pa.RecordBatch]):
+    """The members of all buckets, as one row of packed arrays per part of the buckets."""
+    def packed():
+        bucket, ids = np.concatenate(buckets), np.concatenate(members)
+        part = (bucket & ((1 << _PART_BITS) - 1)).astype(np.int16)
+        order = np.argsort(part, kind="stable")
+        found, start = np.unique(part[order], return_index=True)
+        code = (bucket >> _PART_BITS).astype(np.uint32)[order]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(found, pa.int32()), *(arrowio.binary_array([piece.view(np.uint8) for piece in np.split(x, start[1:])])
+                                            for x in (code, ids[order]))], ["part", "buckets", "ids"])
+
+    buckets, members, size = [], [], 0
+    for batch in batches:
+        held = batch.column(1)
+        buckets.append(held.flatten().to_numpy())
+        members.append(np.repeat(batch.column(0).to_numpy(), held.value_lengths().fill_null(0).to_numpy()))
+        size += buckets[-1].size
+        if size >= _PACKED:
+            yield packed()
+            buckets, members, size = [], [], 0
+    if size:
+        yield packed()
+
+
+def _crowded(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Members of those buckets of one part that hold different ones."""
+    pieces = [(b.view(np.uint32), i.view(np.int64)) for batch in batches
+              for b, i in zip(arrowio.binary_views(batch.column("buckets")), arrowio.binary_views(batch.column("ids")))]
+    bucket, ids = (np.concatenate(x) for x in zip(*pieces))
+
+    def crowded(bucket):
+        shared = np.zeros(bucket.size, bool)
+        same = bucket[1:] == bucket[:-1]
+        shared[1:] |= same
+        shared[:-1] |= same
+        return shared
+
+    order = np.argsort(bucket)
+    order = order[crowded(bucket[order])]
+    order = order[np.lexsort((ids[order], bucket[order]))]
+    bucket, ids = bucket[order], ids[order]
+    new = np.ones(ids.size, bool)
+    new[1:] = (bucket[1:] != bucket[:-1]) | (ids[1:] != ids[:-1])
+    bucket, ids = bucket[new], ids[new]
+    kept = crowded(bucket)
+    yield pa.RecordBatch.from_arrays([pa.array(bucket[kept].astype(np.int64) << _PART_BITS | key[0].as_py()),
+                                      pa.array(ids[kept])], ["bucket", "id"])
+
+
+def bucket_hubs(signed: DataFrame) -> DataFrame:
     """Members of buckets that hold more than one, each with the two hubs of its bucket.
 
-    ``buckets`` has the long columns ``bucket`` and ``id``; rows may repeat.  The hub
-    ``centre`` is the member that shares most buckets with others, which in a family of
-    edited copies is the text they come from; ``first`` is the smallest id.
+    ``signed`` has the columns ``id``, a long, and ``bands``, an array of the buckets that
+    the id is in; rows may repeat.  The hub ``centre`` is the member that shares most buckets
+    with others, which in a family of edited copies is the text they come from; ``first`` is
+    the smallest id.  Buckets are told apart by 42 bits: two that fall together cost a
+    comparison and link nothing that is not similar.
     """
-    # most buckets hold one member: only the others go through the joins below
-    crowded = (buckets.groupBy("bucket").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-               .where("first < last").select("bucket"))
-    members = buckets.join(crowded.hint("shuffle_hash"), "bucket", "left_semi").distinct().checkpoint()
+    # most buckets hold one member: they travel once, packed, and only the others become rows
+    members = stored(signed.select("id", "bands").mapInArrow(_pack, "part int, buckets binary, ids binary")
+                     .groupBy("part").applyInArrow(_crowded, "bucket long, id long"), "members")
     shared = members.join(members.groupBy("bucket").agg(F.count("*").alias("n")), "bucket")
     fame = shared.groupBy("id").agg(F.sum("n").alias("fame"))
     known = shared.join(fame, "id").select("bucket", "id", "fame")
     hubs = known.groupBy("bucket").agg(F.max("fame").alias("fame"), F.min("id").alias("first"))
     most = (known.join(hubs.select("bucket", "fame"), ["bucket", "fame"])
             .groupBy("bucket").agg(F.min("id").alias("centre")))
-    return members.join(hubs.select("bucket", "first").join(most, "bucket"), "bucket").checkpoint()
+    return stored(members.join(hubs.select("bucket", "first").join(most, "bucket"), "bucket"), "hubs")
 
 
 def _verify(batches: Iterator[pa.RecordBatch], runs: Runs, threshold: float):
@@ -120,26 +176,27 @@ def _apart(hubs: DataFrame, merged: DataFrame) -> DataFrame:
              .agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("n"),
                   F.bit_xor(F.xxhash64("id")).alias("x"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("y"))
              .where("low < high").groupBy("n", "x", "y").agg(F.min("bucket").alias("bucket")).select("bucket"))
-    return others.join(mixed.hint("shuffle_hash"), "bucket", "left_semi").checkpoint()
+    return stored(others.join(mixed.hint("shuffle_hash"), "bucket", "left_semi"), "apart")
 
 
-def similar_groups(buckets: DataFrame, texts_of: Callable[[DataFrame], DataFrame], runs: Runs,
+def similar_groups(signed: DataFrame, texts_of: Callable[[DataFrame], DataFrame], runs: Runs,
                    threshold: float) -> DataFrame:
     """Connected components over all links between members of the same bucket.
 
-    ``buckets`` has the long columns ``bucket`` and ``id``.  ``texts_of`` gets a table of
-    distinct ids and returns their ``id`` and ``text``.  ``runs`` turns a text
+    ``signed`` has the columns ``id``, a long, and ``bands``, an array of the buckets that the
+    id is in.  ``texts_of`` gets a table of distinct ids and returns their ``id`` and ``text``,
+    once each; other texts may be among them.  ``runs`` turns a text
     into distinct hashes; texts link if the Jaccard similarity of these is at least
     ``threshold``.  Returns ``id`` and ``component`` for every text with a link.
     """
-    hubs = bucket_hubs(buckets)
+    hubs = bucket_hubs(signed)
     pairs = (hubs.select(F.explode(F.array_distinct(F.array("first", "centre"))).alias("a"), F.col("id").alias("b"))
              .where("a <> b").distinct())
-    texts = texts_of(hubs.select("id").distinct()).checkpoint()
+    texts = stored(texts_of(hubs.select("id").distinct()), "texts")
     links = (pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("right")), "b")
              .join(texts.select(F.col("id").alias("a"), F.col("text").alias("left")), "a")
              .select("a", "b", "left", "right")
-             .mapInArrow(lambda batches: _verify(batches, runs, threshold), "a long, b long").checkpoint())
+             .mapInArrow(lambda batches: _verify(batches, runs, threshold), "a long, b long"))
     merged = connected_components(links)
     apart = _apart(hubs, merged)
     if apart.isEmpty():

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.bucket_links import similar_groups
@@ -75,21 +75,35 @@ def _band_codes(lines: list[str], size: int, bands: int, rows: int) -> np.ndarra
 
 
 def _sign(batches: Iterator[pa.RecordBatch], size: int, bands: int, rows: int):
-    """All lines without their text; ``bands`` is empty for short lines and for repeats within a batch."""
+    """The bands of each line of at least ``size`` characters, once per batch."""
     for batch in batches:
-        lines = batch.column(3)
+        ids, lines = batch.columns
         length = pc.utf8_length(lines).to_numpy()
-        signed = np.sort(np.unique(batch.column(2).to_numpy(), return_index=True)[1])
+        signed = np.sort(np.unique(ids.to_numpy(), return_index=True)[1])
         signed = signed[length[signed] >= size]
         block = np.cumsum(length[signed]) // _BLOCK
         codes = [_band_codes(lines.take(pa.array(part)).to_pylist(), size, bands, rows)
                  for part in np.split(signed, np.flatnonzero(np.diff(block)) + 1) if part.size]
-        ends = np.zeros(len(lines) + 1, np.int32)
-        ends[signed + 1] = bands
         values = pa.array(np.concatenate(codes) if codes else np.empty(0, np.int64))
-        yield pa.RecordBatch.from_arrays(
-            [*batch.columns[:3], pa.ListArray.from_arrays(pa.array(np.cumsum(ends, dtype=np.int32)), values)],
-            ["id", "line_no", "line_id", "bands"])
+        ends = pa.array(np.arange(signed.size + 1, dtype=np.int32) * bands)
+        yield pa.RecordBatch.from_arrays([ids.take(pa.array(signed)), pa.ListArray.from_arrays(ends, values)], ["id", "bands"])
+
+
+def _among(ids: DataFrame) -> tuple[DataFrame, Column]:
+    """A row ``seen`` of bits for all ids, and whether the column ``line_id`` may be one of them.
+
+    There are 8 to 16 bits an id, up to 32 MB in all; beyond that more other ids pass.
+    """
+    words = 1 << min(max(ids.count() // 8, 1).bit_length(), 22)
+    word = F.col("id").bitwiseAND(words - 1).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned("id", 58).cast("int"))
+    found = ids.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    seen = np.zeros(words, np.int64)
+    seen[found["word"].to_numpy()] = found["bits"].to_numpy()
+    row = pa.table({"seen": pa.ListArray.from_arrays(pa.array([0, words], pa.int32()), pa.array(seen))})
+    held = F.get("seen", F.col("line_id").bitwiseAND(words - 1).cast("int"))
+    return (ids.sparkSession.createDataFrame(row),
+            F.getbit(held, F.shiftrightunsigned("line_id", 58).cast("int")) == 1)
 
 
 def duplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = THRESHOLD,
@@ -109,18 +123,17 @@ def duplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
              .select(F.col(id_col).cast("long").alias("id"), F.posexplode(F.split(F.col(text_col), "\n", -1)).alias("line_no", "line"))
              .where(F.col("line").rlike("[^ \\t\\x0B\\f\\r]")))
     keyed = lines.select("id", "line_no", F.xxhash64("line").alias("line_id"), "line")
-    signed = keyed.mapInArrow(lambda batches: _sign(batches, size, bands, rows),
-                              "id long, line_no int, line_id long, bands array<long>").checkpoint()
+    signed = keyed.select("line_id", "line").mapInArrow(lambda batches: _sign(batches, size, bands, rows),
+                                                        "id long, bands array<long>")
 
     def texts_of(ids: DataFrame) -> DataFrame:
-        places = (signed.join(ids.select(F.col("id").alias("line_id")).hint("shuffle_hash"), "line_id", "left_semi")
-                  .groupBy("line_id").agg(F.min("id").alias("id")))
-        return (keyed.join(places.hint("shuffle_hash"), ["line_id", "id"], "left_semi")
+        # only lines that share a bucket leave their tasks
+        seen, among = _among(ids)
+        return (keyed.join(F.broadcast(seen), among, "left_semi")
                 .select(F.col("line_id").alias("id"), F.col("line").alias("text")).distinct())
 
-    merged = similar_groups(signed.select(F.col("line_id").alias("id"), F.explode("bands").alias("bucket")), texts_of,
-                            lambda line: np.unique(character_runs([line], size)[0]), threshold)
-    grouped = (signed.select("id", "line_no", "line_id")
+    merged = similar_groups(signed, texts_of, lambda line: np.unique(character_runs([line], size)[0]), threshold)
+    grouped = (keyed.select("id", "line_no", "line_id")
                .join(merged.select(F.col("id").alias("line_id"), "component"), "line_id", "left")
                .select("id", "line_no", F.coalesce("component", "line_id").alias("group_id")))
     first = (grouped.groupBy("group_id").agg(F.min(F.struct("id", "line_no")).alias("first"))

@@ -132,9 +132,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     signed = texts.mapInArrow(lambda batches: _sign(batches, shingle, bands, rows),
                               "id long, words long, bands array<long>").checkpoint()
     classes = signed.where("words is not null").groupBy("words").agg(F.min("id").alias("class_id"))
-    buckets = (signed.join(classes.select(F.col("class_id").alias("id"), "words"), ["id", "words"], "left_semi")
-               .select("id", F.explode("bands").alias("bucket")).distinct())
-    merged = similar_groups(buckets, lambda ids: texts.join(ids, "id", "left_semi"),
+    single = signed.join(classes.select(F.col("class_id").alias("id"), "words"), ["id", "words"], "left_semi")
+    merged = similar_groups(single, lambda ids: texts.join(ids, "id", "left_semi"),
                             lambda text: numbered_shingles(text, shingle), threshold)
     member = (signed.join(classes, "words", "left")
               .groupBy("id").agg(F.min(F.coalesce("class_id", "id")).alias("class_id"))

@@ -1,6 +1,8 @@
 """Duplicate finders against plain definitions on small made-up texts."""
 
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -160,6 +162,20 @@ def test_near_twins_within_a_template_family_join(documents):
     assert joined_twins(weighted_minhash.near_duplicates(documents(texts)), 200) == (200, 200)
 
 
+def test_lines_that_resemble_no_other_take_no_disk(spark, documents):
+    rng = np.random.default_rng(3)
+    texts = {i: "\n".join(rng.bytes(20).hex() for _ in range(1000)) for i in range(20)}
+    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+
+    def stored():
+        return sum(f.stat().st_size for f in folder.rglob("*") if f.is_file())
+
+    before = stored()
+    got = line_dedup.duplicate_lines(documents(texts))
+    assert got.where("kept").count() == 20_000
+    assert stored() - before < 20 * 20_000
+
+
 def test_similar_lines_within_a_template_family_join(documents):
     family = template_family(prose(13, 267), lambda rng: rng.choice("klmnopqrstuvwxyz"), 200, 8, 13)
     texts = {i: "".join(line) for i, line in enumerate(family)}
