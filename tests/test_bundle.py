@@ -7,6 +7,7 @@ import pytest
 from tessera import schema
 from tessera.operators import colour
 from tessera.plans import bundle_jobs
+from tessera.session import apply_recommended_conf
 from tessera.sources import bundle as bundles
 
 import brute
@@ -87,3 +88,11 @@ def test_pixel_average_job_line(spark, tmp_out):
     out = tmp_out + "/avg"
     bundle_jobs.run_pixel_average_job(_bundle(spark, rows), out)
     assert [r.value for r in spark.read.text(out).collect()] == ["1\tAverage pixel value: 0.250000 0.500000 0.750000"]
+
+
+def test_bundles_are_read_image_by_image(spark, sf001, capsys):
+    """A batch of large images would not fit in memory."""
+    session = spark.newSession()
+    apply_recommended_conf(session)
+    bundles.read_bundle(session, f"{sf001}/float_bundle.parquet").explain("formatted")
+    assert "Batched: false" in capsys.readouterr().out
