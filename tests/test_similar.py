@@ -1,8 +1,10 @@
 """Similar images against a comparison of all pairs."""
 
 import os
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tessera import schema
@@ -74,3 +76,15 @@ def test_small_collections(spark, count):
 def test_refuses_to_overwrite(spark, tmp_out):
     with pytest.raises(Exception, match="exist"):
         landing.run_similar_images_job(spark.createDataFrame([], schema.BINARY_FILES), tmp_out)
+
+
+def test_memory_of_a_search_among_all_cells():
+    histograms = np.random.default_rng(5).dirichlet(np.full(similar.BINS, 0.2), similar.MAX_CELLS)
+    rows = pa.RecordBatch.from_arrays([pa.array([str(i) for i in range(1024)]),
+                                       pa.array([h.tobytes() for h in histograms[:1024]])], ["id", "histogram"])
+    tracemalloc.start()
+    found = [cells[0] for batch in similar._nearest_cells(iter([rows]), histograms, 16) for cells in batch.column(2).to_pylist()]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == list(range(1024))
+    assert peak < 32 << 20
