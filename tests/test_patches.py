@@ -1,8 +1,10 @@
 """Patch statistics against a direct NumPy computation from the bundle table."""
 
 import os
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -194,3 +196,18 @@ def test_component_fit_adds_up(spark, sf001, expected):
         np.testing.assert_allclose(fit[key].captured, ((z @ vectors[:, -15:]) ** 2).sum(), rtol=1e-3)
         np.testing.assert_allclose(fit[key].share, fit[key].captured / fit[key].energy)
     np.testing.assert_allclose(sum(r.captured for r in fit.values()), values[-15:].sum(), rtol=1e-6)
+
+
+def test_memory_of_a_partial_scatter_matrix():
+    pixels = np.random.default_rng(4).random((30, 70 * 70))
+    rasters = pa.StructArray.from_arrays(
+        [pa.array([70] * 30, pa.int32()), pa.array([70] * 30, pa.int32()), pa.array([1] * 30, pa.int32()),
+         pa.array(list(pixels))], ["height", "width", "nChannels", "values"])
+    rows = pa.RecordBatch.from_arrays([rasters, pa.array([np.zeros(P.PATCH_SIZE ** 2)] * 30)], ["r", "_mean"])
+    tracemalloc.start()
+    total = sum(batch.num_rows for batch in P._scatter_partials(P.PATCH_SIZE, P.GRID, P.SIGMA)(iter([rows])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert total == P.PATCH_SIZE
+    # the matrix itself is 128 MB
+    assert peak < 224 << 20
