@@ -12,7 +12,8 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions import arrowio
@@ -26,8 +27,16 @@ _COLUMNS = 4096
 _PART_BITS = 10
 # Memberships that a task packs at a time.
 _PACKED = 1 << 21
+# Characters of texts compared at a time, so that their runs stay in the processor's cache; each text
+# counts as this many more, which keeps their number below 2^12.
+_COMPARED = 1 << 17
+_PER_TEXT = 64
+# A text's number within a comparison takes the upper bits of a run's hash.
+_RUN_BITS = np.uint64(52)
+# Blocks of up to this many members are compared pair by pair, many blocks at a time.
+_SMALL = 8
 
-Runs = Callable[[str], np.ndarray]
+Runs = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
 
 
 def _pack(batches: Iterator[pa.RecordBatch]):
@@ -101,17 +110,75 @@ def bucket_hubs(signed: DataFrame) -> DataFrame:
     return stored(members.join(hubs.select("bucket", "first").join(most, "bucket"), "bucket"), "hubs")
 
 
+def among(ids: DataFrame, key: str) -> tuple[DataFrame, Column]:
+    """A row ``seen`` of bits for all of the column ``id``, and whether the column ``key`` may be one of them.
+
+    There are 8 to 16 bits an id, up to 32 MB in all; beyond that more other ids pass.
+    """
+    words = 1 << min(max(ids.count() // 8, 1).bit_length(), 22)
+
+    def place(name: str) -> tuple[Column, Column]:
+        code = F.xxhash64(name)
+        return code.bitwiseAND(words - 1).cast("int"), F.shiftrightunsigned(code, 58).cast("int")
+
+    word, bit = place("id")
+    found = (ids.groupBy(word.alias("word"))
+             .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits")).toArrow())
+    seen = np.zeros(words, np.int64)
+    seen[found["word"].to_numpy()] = found["bits"].to_numpy()
+    row = pa.table({"seen": pa.ListArray.from_arrays(pa.array([0, words], pa.int32()), pa.array(seen))})
+    word, bit = place(key)
+    return ids.sparkSession.createDataFrame(row), F.getbit(F.get("seen", word), bit) == 1
+
+
+def _cuts(weight: np.ndarray) -> list[tuple[int, int]]:
+    """Stretches of items whose weights sum to about ``_COMPARED``, or of one heavier item."""
+    edge = np.flatnonzero(np.diff(np.cumsum(weight) // _COMPARED)) + 1
+    return list(zip([0, *edge.tolist()], [*edge.tolist(), len(weight)])) if len(weight) else []
+
+
+def _bags(texts: list[str], runs: Runs) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct runs of up to 2^12 texts, text after text and in order, and how many each has."""
+    found, count = runs(texts)
+    key = np.repeat(np.arange(count.size, dtype=np.uint64) << _RUN_BITS, count) | found >> (np.uint64(64) - _RUN_BITS)
+    key.sort()
+    key = key[np.diff(key, prepend=~key[:1]) != 0]
+    size = np.bincount((key >> _RUN_BITS).view(np.int64), minlength=count.size)
+    return key & ((np.uint64(1) << _RUN_BITS) - np.uint64(1)), size
+
+
+def _similar(bags: np.ndarray, size: np.ndarray, left: np.ndarray, right: np.ndarray, threshold: float) -> np.ndarray:
+    """Whether the texts ``left[i]`` and ``right[i]`` are similar enough, for each i."""
+    start = np.cumsum(size) - size
+    similar = np.zeros(left.size, bool)
+    least, most = np.minimum(size[left], size[right]), np.maximum(size[left], size[right])
+    # the smaller bag bounds what both share
+    open_ = np.flatnonzero((least > 0) & (least >= threshold * most))
+    for low, high in _cuts((size[left] + size[right])[open_] + 2 * _PER_TEXT):
+        pair = open_[low:high]
+        keys = []
+        for text in (left[pair], right[pair]):
+            n = size[text]
+            at = np.arange(n.sum()) + np.repeat(start[text] - np.cumsum(n) + n, n)
+            keys.append(np.repeat(np.arange(pair.size, dtype=np.uint64) << _RUN_BITS, n) | bags[at])
+        key = np.sort(np.concatenate(keys))
+        twice = key[1:][key[1:] == key[:-1]] >> _RUN_BITS
+        both = np.bincount(twice.view(np.int64), minlength=pair.size)
+        similar[pair] = (both > 0) & (both >= threshold * (size[left[pair]] + size[right[pair]] - both))
+    return similar
+
+
 def _verify(batches: Iterator[pa.RecordBatch], runs: Runs, threshold: float):
-    last, bag = None, None
+    """Those pairs of ``a`` and ``b`` whose texts ``left`` and ``right`` are similar."""
     for batch in batches:
-        keep = []
-        for a, left, right in zip(batch.column(0).to_pylist(), batch.column(2), batch.column(3)):
-            if a != last:
-                last, bag = a, runs(left.as_py())
-            other = runs(right.as_py())
-            both = np.intersect1d(bag, other, assume_unique=True).size
-            keep.append(both > 0 and both >= threshold * (bag.size + other.size - both))
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
+        length = pc.add(pc.utf8_length(batch.column(2)), pc.utf8_length(batch.column(3))).to_numpy(zero_copy_only=False)
+        for low, high in _cuts(length.astype(np.int64) + 2 * _PER_TEXT):
+            a, b, left, right = batch.slice(low, high - low).columns
+            # a hub's text comes with each of its pairs
+            _, first, hub = np.unique(a.to_numpy(), return_index=True, return_inverse=True)
+            bags, size = _bags(left.take(pa.array(first)).to_pylist() + right.to_pylist(), runs)
+            keep = _similar(bags, size, hub, first.size + np.arange(hub.size), threshold)
+            yield pa.RecordBatch.from_arrays([a, b], ["a", "b"]).filter(pa.array(keep))
 
 
 def _shared_runs(bags: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -132,13 +199,10 @@ def _shared_runs(bags: list[np.ndarray], left: np.ndarray, right: np.ndarray) ->
     return both
 
 
-def _meet(members: list[tuple], runs: Runs, threshold: float) -> list[tuple[int, int]]:
+def _meet(members: list[tuple], bags: list[np.ndarray], threshold: float) -> list[tuple[int, int]]:
     """Links that connect different groups within one block, or between the two blocks that meet."""
-    if len(members) < 2:
-        return []
     ids, groups, parts = (np.array(x) for x in list(zip(*members))[:3])
     left, right = np.flatnonzero(parts == parts.min()), np.flatnonzero(parts == parts.max())
-    bags = [runs(member[3]) for member in members]
     size = np.array([bag.size for bag in bags])
     both = _shared_runs(bags, left, right)
     close = (both > 0) & (both >= threshold * (size[left][:, None] + size[right] - both))
@@ -146,22 +210,56 @@ def _meet(members: list[tuple], runs: Runs, threshold: float) -> list[tuple[int,
     return [(int(ids[left[i]]), int(ids[right[j]])) for i, j in _spanning(close)]
 
 
+def _meet_small(blocks: list[list[tuple]], runs: Runs, threshold: float) -> list[tuple[int, int]]:
+    """All links between different groups within each of many small blocks."""
+    members = [member for block in blocks for member in block]
+    pairs, at = [], 0
+    for block in blocks:
+        across = len({part for *_, part, _ in block}) > 1
+        pairs += [(at + i, at + j) for j, (_, other, second, _) in enumerate(block)
+                  for i, (_, group, first, _) in enumerate(block[:j])
+                  if group != other and (first != second or not across)]
+        at += len(block)
+    if not pairs:
+        return []
+    left, right = np.array(pairs).T
+    close = _similar(*_bags([text for *_, text in members], runs), left, right, threshold)
+    return [(members[i][0], members[j][0]) for i, j in zip(left[close].tolist(), right[close].tolist())]
+
+
 def _table(links: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([link[i] for link in links], pa.int64()) for i in (0, 1)], ["a", "b"])
 
 
 def _meet_all(batches: Iterator[pa.RecordBatch], runs: Runs, threshold: float):
     """Links of each run of rows with the same ``bucket``, ``low`` and ``high``."""
-    last, members, links = None, [], []
+    last, members, links, small, size = None, [], [], [], 0
+
+    def close():
+        nonlocal links, small, size
+        if len(members) > _SMALL:
+            bags = []
+            for low, high in _cuts(np.array([len(text) + _PER_TEXT for *_, text in members])):
+                found, n = _bags([text for *_, text in members[low:high]], runs)
+                bags += np.split(found, np.cumsum(n)[:-1])
+            links += _meet(members, bags, threshold)
+        elif len(members) > 1:
+            small.append(members)
+            size += sum(len(text) + _PER_TEXT for *_, text in members)
+        if size >= _COMPARED:
+            links += _meet_small(small, runs, threshold)
+            small, size = [], 0
+
     for batch in batches:
         for *key, id_, group, part, text in zip(*(column.to_pylist() for column in batch.columns)):
             if key != last:
-                links += _meet(members, runs, threshold)
+                close()
                 last, members = key, []
             members.append((id_, group, part, text))
         yield _table(links)
         links = []
-    yield _table(_meet(members, runs, threshold))
+    close()
+    yield _table(links + _meet_small(small, runs, threshold))
 
 
 def _apart(hubs: DataFrame, merged: DataFrame) -> DataFrame:
@@ -185,9 +283,9 @@ def similar_groups(signed: DataFrame, texts_of: Callable[[DataFrame], DataFrame]
 
     ``signed`` has the columns ``id``, a long, and ``bands``, an array of the buckets that the
     id is in.  ``texts_of`` gets a table of distinct ids and returns their ``id`` and ``text``,
-    once each; other texts may be among them.  ``runs`` turns a text
-    into distinct hashes; texts link if the Jaccard similarity of these is at least
-    ``threshold``.  Returns ``id`` and ``component`` for every text with a link.
+    once each; other texts may be among them.  ``runs`` turns texts into hashes, text after text,
+    and their number in each; texts link if the Jaccard similarity of their distinct hashes is at
+    least ``threshold``.  Returns ``id`` and ``component`` for every text with a link.
     """
     hubs = bucket_hubs(signed)
     pairs = (hubs.select(F.explode(F.array_distinct(F.array("first", "centre"))).alias("a"), F.col("id").alias("b"))

@@ -12,10 +12,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.bucket_links import similar_groups
+from tessera.llm.bucket_links import among, similar_groups
 from tessera.llm.components import ensure_checkpoint_dir
 from tessera.llm.text import BASE, mix
 
@@ -89,23 +89,6 @@ def _sign(batches: Iterator[pa.RecordBatch], size: int, bands: int, rows: int):
         yield pa.RecordBatch.from_arrays([ids.take(pa.array(signed)), pa.ListArray.from_arrays(ends, values)], ["id", "bands"])
 
 
-def _among(ids: DataFrame) -> tuple[DataFrame, Column]:
-    """A row ``seen`` of bits for all ids, and whether the column ``line_id`` may be one of them.
-
-    There are 8 to 16 bits an id, up to 32 MB in all; beyond that more other ids pass.
-    """
-    words = 1 << min(max(ids.count() // 8, 1).bit_length(), 22)
-    word = F.col("id").bitwiseAND(words - 1).cast("int")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned("id", 58).cast("int"))
-    found = ids.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    seen = np.zeros(words, np.int64)
-    seen[found["word"].to_numpy()] = found["bits"].to_numpy()
-    row = pa.table({"seen": pa.ListArray.from_arrays(pa.array([0, words], pa.int32()), pa.array(seen))})
-    held = F.get("seen", F.col("line_id").bitwiseAND(words - 1).cast("int"))
-    return (ids.sparkSession.createDataFrame(row),
-            F.getbit(held, F.shiftrightunsigned("line_id", 58).cast("int")) == 1)
-
-
 def duplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = THRESHOLD,
                     size: int = SHINGLE, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """Group equal and similar lines of all documents, and keep one line of each group.
@@ -128,11 +111,11 @@ def duplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     def texts_of(ids: DataFrame) -> DataFrame:
         # only lines that share a bucket leave their tasks
-        seen, among = _among(ids)
-        return (keyed.join(F.broadcast(seen), among, "left_semi")
+        seen, shared = among(ids, "line_id")
+        return (keyed.join(F.broadcast(seen), shared, "left_semi")
                 .select(F.col("line_id").alias("id"), F.col("line").alias("text")).distinct())
 
-    merged = similar_groups(signed, texts_of, lambda line: np.unique(character_runs([line], size)[0]), threshold)
+    merged = similar_groups(signed, texts_of, lambda found: character_runs(found, size), threshold)
     grouped = (keyed.select("id", "line_no", "line_id")
                .join(merged.select(F.col("id").alias("line_id"), "component"), "line_id", "left")
                .select("id", "line_no", F.coalesce("component", "line_id").alias("group_id")))

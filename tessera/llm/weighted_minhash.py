@@ -133,8 +133,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                               "id long, words long, bands array<long>").checkpoint()
     classes = signed.where("words is not null").groupBy("words").agg(F.min("id").alias("class_id"))
     single = signed.join(classes.select(F.col("class_id").alias("id"), "words"), ["id", "words"], "left_semi")
-    merged = similar_groups(single, lambda ids: texts.join(ids, "id", "left_semi"),
-                            lambda text: numbered_shingles(text, shingle), threshold)
+
+    def runs(found: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        bags = [numbered_shingles(text, shingle) for text in found]
+        return np.concatenate(bags), np.array([bag.size for bag in bags])
+
+    merged = similar_groups(single, lambda ids: texts.where("text is not null").join(ids, "id", "left_semi"), runs, threshold)
     member = (signed.join(classes, "words", "left")
               .groupBy("id").agg(F.min(F.coalesce("class_id", "id")).alias("class_id"))
               .join(merged.select(F.col("id").alias("class_id"), "component"), "class_id", "left")

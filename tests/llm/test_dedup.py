@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 import numpy as np
 import pytest
 
-from tessera.llm import components, exact_dedup, line_dedup, suffix_dedup, vector_dedup, weighted_minhash
+from tessera.llm import bucket_links, components, exact_dedup, line_dedup, suffix_dedup, vector_dedup, weighted_minhash
 
 
 def prose(seed, n):
@@ -162,6 +162,24 @@ def test_near_twins_within_a_template_family_join(documents):
     assert joined_twins(weighted_minhash.near_duplicates(documents(texts)), 200) == (200, 200)
 
 
+def test_texts_compared_together_are_judged_like_pairs_of_sets():
+    rng = random.Random(4)
+    texts = ["", "short", "x" * 300_000]
+    for _ in range(300):
+        text = list(rng.choice(texts[3:] or ["abcdefgh" * 9]))
+        for at in rng.sample(range(len(text)), rng.randint(0, 4)):
+            text[at] = rng.choice("abcdefgh")
+        texts.append("".join(text))
+    sets = [{text[i:i + 6] for i in range(len(text) - 5)} for text in texts]
+    left, right = np.array([(i, j) for i in range(0, len(texts), 3) for j in range(len(texts))]).T
+    bags, size = bucket_links._bags(texts, lambda found: line_dedup.character_runs(found, 6))
+    assert size.tolist() == [len(x) for x in sets]
+    expected = [bool(sets[i] & sets[j]) and len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])
+                for i, j in zip(left, right)]
+    assert 0 < sum(expected) < len(expected)
+    assert bucket_links._similar(bags, size, left, right, 0.8).tolist() == expected
+
+
 def test_lines_that_resemble_no_other_take_no_disk(spark, documents):
     rng = np.random.default_rng(3)
     texts = {i: "\n".join(rng.bytes(20).hex() for _ in range(1000)) for i in range(20)}
