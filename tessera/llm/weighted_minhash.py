@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.bucket_links import similar_groups
+from tessera.llm.bucket_links import among, similar_groups
 from tessera.llm.components import ensure_checkpoint_dir
 from tessera.llm.text import grams, mix, sequence_hash, word_hashes
 
@@ -134,11 +134,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = signed.where("words is not null").groupBy("words").agg(F.min("id").alias("class_id"))
     single = signed.join(classes.select(F.col("class_id").alias("id"), "words"), ["id", "words"], "left_semi")
 
+    def texts_of(ids: DataFrame) -> DataFrame:
+        # only texts that share a bucket leave their tasks
+        seen, shared = among(ids, "id")
+        return texts.where("text is not null").join(F.broadcast(seen), shared, "left_semi")
+
     def runs(found: list[str]) -> tuple[np.ndarray, np.ndarray]:
         bags = [numbered_shingles(text, shingle) for text in found]
         return np.concatenate(bags), np.array([bag.size for bag in bags])
 
-    merged = similar_groups(single, lambda ids: texts.where("text is not null").join(ids, "id", "left_semi"), runs, threshold)
+    merged = similar_groups(single, texts_of, runs, threshold)
     member = (signed.join(classes, "words", "left")
               .groupBy("id").agg(F.min(F.coalesce("class_id", "id")).alias("class_id"))
               .join(merged.select(F.col("id").alias("class_id"), "component"), "class_id", "left")

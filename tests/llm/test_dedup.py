@@ -180,6 +180,28 @@ def test_texts_compared_together_are_judged_like_pairs_of_sets():
     assert bucket_links._similar(bags, size, left, right, 0.8).tolist() == expected
 
 
+def test_texts_stay_in_their_tasks_until_they_share_a_bucket(spark, documents, monkeypatch):
+    plans, similar_groups = [], weighted_minhash.similar_groups
+
+    def watched(signed, texts_of, *others):
+        def planned(ids):
+            texts = texts_of(ids)
+            plans.append(texts._jdf.queryExecution().executedPlan().toString())
+            return texts
+        return similar_groups(signed, planned, *others)
+
+    monkeypatch.setattr(weighted_minhash, "similar_groups", watched)
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        found = weighted_minhash.near_duplicates(documents({1: prose(1, 99), 2: prose(1, 99) + " end", 3: prose(2, 99)}))
+        assert rows(found, "id", "group_id") == {(1, 1), (2, 1), (3, 3)}
+    finally:
+        spark.conf.set(name, before)
+    assert plans and not any("Exchange hashpartitioning" in plan for plan in plans)
+
+
 def test_lines_that_resemble_no_other_take_no_disk(spark, documents):
     rng = np.random.default_rng(3)
     texts = {i: "\n".join(rng.bytes(20).hex() for _ in range(1000)) for i in range(20)}
