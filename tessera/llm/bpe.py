@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import re
 import struct
 from collections.abc import Callable, Iterator
 
@@ -27,7 +28,9 @@ OVERLAP = 1 << 10
 AHEAD = 4  # a boundary this close to a chunk's end may depend on text beyond it
 KEPT_PIECES = 400_000
 
-_split = regex.compile(PATTERN)
+# The same pieces, found sooner: words come first, since only they may start with a letter.
+_split = regex.compile(r""" ?\p{L}+|'(?:[stmd]|re|ve|ll)| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+_split_ascii = re.compile(r" ?[A-Za-z]+|'(?:[stmd]|re|ve|ll)| ?[0-9]+| ?[^\t-\r 0-9A-Za-z]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+")
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -59,18 +62,19 @@ class Pieces(dict):
     def encode_text(self, text: str | None) -> bytes:
         """The ids of a whole text, pre-tokenised chunk by chunk to bound the list of pieces."""
         out, at, text = [], 0, text or ""
+        split = _split_ascii if text.isascii() else _split
         while len(text) - at > 8 * CHUNK:
-            pieces = _split.findall(text, at, at + 4 * CHUNK)
+            pieces = split.findall(text, at, at + 4 * CHUNK)
             # what touches the cut is read again with what follows
             size, end = sum(map(len, pieces)), 4 * CHUNK - AHEAD
             while pieces and size > end:
                 size -= len(pieces.pop())
             if not pieces:
-                pieces = [_split.match(text, at)[0]]
+                pieces = [split.match(text, at)[0]]
                 size = len(pieces[0])
             out.append(self.encode_all(pieces))
             at += size
-        out.append(self.encode_all(_split.findall(text, at)))
+        out.append(self.encode_all(split.findall(text, at)))
         return b"".join(out)
 
 

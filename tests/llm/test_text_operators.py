@@ -24,6 +24,17 @@ def test_encoding_equals_the_library_and_decodes(documents):
         assert bytes(got[i].decoded).decode() == (text or "")
 
 
+def test_pieces_are_those_of_the_pattern():
+    rng = random.Random(2)
+    whole = bpe.regex.compile(bpe.PATTERN)
+    ascii_ = [chr(i) for i in range(128)] + ["'s", "'re", "'ll", "  ", "\n\n", " a", "bc", "12"] * 6
+    for letters in (ascii_, ascii_ + ["é", "\x85", "\xa0", "\u2028", "٣", "字", "🎉", "\u0301"] * 4):
+        for _ in range(2000):
+            text, pieces = "".join(rng.choices(letters, k=30)), []
+            bpe.Pieces(lambda piece: pieces.append(piece) or [0]).encode_text(text)
+            assert pieces == list(dict.fromkeys(whole.findall(text)))
+
+
 def test_stitched_chunks_have_the_boundaries_of_the_whole():
     rng = random.Random(1)
     for _ in range(300):
