@@ -50,25 +50,24 @@ class Grammar:
 
     def sizes(self) -> np.ndarray:
         """How many original ids each rule stands for."""
-        out = np.ones(len(self.rules), np.int64)
-        for i, pair in enumerate(self.rules.tolist()):
-            out[i] = sum(1 if x < self.base else int(out[x - self.base]) for x in pair)
-        return out
+        out = []
+        for pair in self.rules.tolist():
+            out.append(sum(1 if x < self.base else out[x - self.base] for x in pair))
+        return np.array(out, np.int64)
 
     def expand(self, part: np.ndarray) -> np.ndarray:
         """The original ids of a part of the body."""
-        part = part.astype(np.int64)
-        while part.size:
-            new = part >= self.base
-            if not new.any():
-                break
-            width = 1 + new
-            out = np.repeat(part, width)
-            first = (np.cumsum(width) - width)[new]
-            pair = self.rules[part[new] - self.base]
-            out[first], out[first + 1] = pair[:, 0], pair[:, 1]
-            part = out
-        return part.astype("<u4")
+        # a rule names earlier ones only, so each is written out once; the ids themselves come before them
+        rules = []
+        for pair in self.rules.tolist():
+            rules.append(b"".join(x.to_bytes(4, "little") if x < self.base else rules[x - self.base] for x in pair))
+        ids = np.concatenate((np.arange(self.base, dtype="<u4"), np.frombuffer(b"".join(rules), "<u4")))
+        size = np.ones(self.base + len(rules), np.int64)
+        size[self.base:] = [len(rule) // 4 for rule in rules]
+        start, n = np.cumsum(size) - size, size[part]
+        at = np.repeat(start[part] - np.cumsum(n) + n, n)
+        at += np.arange(at.size)
+        return ids[at]
 
 
 def compress(ids: np.ndarray, base: int, end_id: int = END_ID, passes: int = PASSES,
@@ -77,33 +76,48 @@ def compress(ids: np.ndarray, base: int, end_id: int = END_ID, passes: int = PAS
 
     Each pass replaces all pairs at least an eighth as frequent as the most frequent one.
     Pairs are counted in a hash table; of pairs in one slot, one is looked at in each pass.
+    Only slots that hold enough pairs of any kind are looked into.
     """
     body, rules, top = ids.astype(np.uint32), [np.empty((0, 2), np.int64)], base
-    held = np.zeros(1 << SLOT_BITS, np.uint64)
+    slots = 1 << SLOT_BITS
+    held = np.zeros(slots, np.uint64)
     for _ in range(passes):
         if body.size < 2:
             break
-        wide = body.astype(np.uint64)
-        code = wide[:-1] << np.uint64(32) | wide[1:]
-        slot = ((code * np.uint64(BASE)) >> np.uint64(64 - SLOT_BITS)).view(np.int64)
-        held[slot] = code
-        same = held[slot] == code
+        # the upper bits of (left << 32 | right) * BASE
+        hashed = np.multiply(body, np.uint64(BASE), dtype=np.uint64)
+        slot = hashed[:-1] << np.uint64(32)
+        slot += hashed[1:]
+        slot >>= np.uint64(64 - SLOT_BITS)
+        slot = slot.view(np.int64)
         end = np.flatnonzero(body == end_id)
-        same[end[end < same.size]] = False
-        same[end[end > 0] - 1] = False
-        count = np.bincount(slot[same], minlength=held.size)
-        chosen = np.flatnonzero(count >= max(least, int(count.max()) // 8))
+        slot[end[end < slot.size]] = slots
+        slot[end[end > 0] - 1] = slots
+        filled = np.bincount(slot, minlength=slots + 1)
+        filled[slots] = 0
+        enough, most = None, int(filled.max())
+        # a slot of several pairs may promise too much: then less is enough
+        while enough is None or max(least, most // 8) < enough:
+            enough = max(least, most // 8)
+            place = np.flatnonzero((filled >= enough)[slot])
+            near = slot[place]
+            code = body[place].astype(np.uint64) << np.uint64(32) | body[place + 1]
+            held[near] = code
+            same = held[near] == code
+            count = np.bincount(near[same], minlength=slots)
+            most = int(count.max())
+        chosen = np.flatnonzero(count >= max(least, most // 8))
         if not chosen.size:
             break
-        name = np.zeros(held.size, np.uint32)
+        name = np.zeros(slots, np.uint32)
         name[chosen] = np.arange(top, top + chosen.size)
-        new = name[slot] * same
-        place = np.flatnonzero(new)
+        new = name[near] * same
+        place, new = place[new > 0], new[new > 0]
         # of overlapping pairs every second one is replaced, from the left
         run = np.flatnonzero(np.diff(place, prepend=-2) != 1)
         turn = (np.arange(place.size) - np.repeat(run, np.diff(run, append=place.size))) % 2 == 0
         place = place[turn]
-        body[place] = new[place]
+        body[place] = new[turn]
         keep = np.ones(body.size, bool)
         keep[place + 1] = False
         body = body[keep]

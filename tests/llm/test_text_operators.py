@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from tessera.llm import bpe, mixing, secret_scan, token_shards, toxicity
+from tessera.llm.text import BASE
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 RANKS = os.path.join(FOLDER, "byte_bpe_multi_50k.tiktoken")
@@ -82,6 +83,14 @@ def test_parts_of_documents_are_read_from_rules_within_rules():
         assert token_shards.read_document(block, 1, start, stop).tolist() == ids[4201:8402][start:stop].tolist()
 
 
+def test_ends_of_documents_hide_no_frequent_pair():
+    slot = lambda left, right: (left << 32 | right) * BASE % 2 ** 64 >> 64 - token_shards.SLOT_BITS
+    last = next(i for i in range(50, 1 << 20) if slot(i, 2) == slot(5, 6))
+    ids = np.array([5, 6, 7] * 100 + [last, 2], "<u4")
+    grammar = token_shards.compress(ids, 1 << 20, passes=1)
+    assert [5, 6] in grammar.rules.tolist() and grammar.expand(grammar.body).tolist() == ids.tolist()
+
+
 def test_secrets_match_plain_expressions():
     # Made-up credentials.
     rng = random.Random(2)
