@@ -35,6 +35,8 @@ _PER_TEXT = 64
 _RUN_BITS = np.uint64(52)
 # Blocks of up to this many members are compared pair by pair, many blocks at a time.
 _SMALL = 8
+# Longs of 64 bits in a short text's sketch.
+_SKETCH = 8
 
 Runs = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
 
@@ -131,6 +133,12 @@ def among(ids: DataFrame, key: str) -> tuple[DataFrame, Column]:
     return ids.sparkSession.createDataFrame(row), F.getbit(F.get("seen", word), bit) == 1
 
 
+def _narrowed(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The texts of the column ``id`` of ``ids``, chosen where they are read; others may be among them."""
+    seen, shared = among(ids.select("id").distinct(), "id")
+    return texts.join(F.broadcast(seen), shared, "left_semi")
+
+
 def _cuts(weight: np.ndarray) -> list[tuple[int, int]]:
     """Stretches of items whose weights sum to about ``_COMPARED``, or of one heavier item."""
     edge = np.flatnonzero(np.diff(np.cumsum(weight) // _COMPARED)) + 1
@@ -168,6 +176,40 @@ def _similar(bags: np.ndarray, size: np.ndarray, left: np.ndarray, right: np.nda
     return similar
 
 
+def _sketch(batches: Iterator[pa.RecordBatch], runs: Runs):
+    """How many runs each text has, and a bit for each value of some of their hashes' bits."""
+    names = ["id", "size", *(f"s{i}" for i in range(_SKETCH))]
+    for batch in batches:
+        length = pc.utf8_length(batch.column(1)).to_numpy(zero_copy_only=False)
+        for low, high in _cuts(length.astype(np.int64) + _PER_TEXT):
+            ids, texts = batch.slice(low, high - low).columns
+            found, size = runs(texts.to_pylist())
+            # only bits that comparisons look at
+            bit = (found >> (np.uint64(64) - _RUN_BITS) & np.uint64(64 * _SKETCH - 1)).view(np.int64)
+            bits = np.zeros(size.size * 64 * _SKETCH, bool)
+            bits[np.repeat(np.arange(size.size) * 64 * _SKETCH, size) + bit] = True
+            words = np.packbits(bits).view(np.int64).reshape(-1, _SKETCH)
+            yield pa.RecordBatch.from_arrays([ids, pa.array(size), *(pa.array(word) for word in words.T.copy())], names)
+
+
+def _may_link(pairs: DataFrame, texts: DataFrame, runs: Runs, threshold: float) -> DataFrame:
+    """Those pairs of ``a`` and ``b`` that their sketches do not rule out; no similar pair is lost.
+
+    Bits in which two sketches differ stand for at least as many runs that only one text has.
+    Runs that a text repeats count each time, which only lets more pairs pass.
+    """
+    names = ["size", *(f"s{i}" for i in range(_SKETCH))]
+    sketches = stored(texts.select("id", "text").mapInArrow(
+        lambda batches: _sketch(batches, runs), ", ".join(f"{name} long" for name in ["id", *names])), "sketches")
+
+    def side(end: str) -> DataFrame:
+        return sketches.select(F.col("id").alias(end), *(F.col(name).alias(f"{end}_{name}") for name in names))
+
+    apart = sum((F.bit_count(F.col(f"a_{name}").bitwiseXOR(F.col(f"b_{name}"))) for name in names[1:]), F.lit(0))
+    most = (F.col("a_size") + F.col("b_size")) * ((1 - threshold) / (1 + threshold)) + 1e-6
+    return stored(pairs.join(side("b"), "b").join(side("a"), "a").where(apart <= most).select("a", "b"), "pairs")
+
+
 def _verify(batches: Iterator[pa.RecordBatch], runs: Runs, threshold: float):
     """Those pairs of ``a`` and ``b`` whose texts ``left`` and ``right`` are similar."""
     for batch in batches:
@@ -278,21 +320,26 @@ def _apart(hubs: DataFrame, merged: DataFrame) -> DataFrame:
 
 
 def similar_groups(signed: DataFrame, texts_of: Callable[[DataFrame], DataFrame], runs: Runs,
-                   threshold: float) -> DataFrame:
+                   threshold: float, short: bool = False) -> DataFrame:
     """Connected components over all links between members of the same bucket.
 
     ``signed`` has the columns ``id``, a long, and ``bands``, an array of the buckets that the
     id is in.  ``texts_of`` gets a table of distinct ids and returns their ``id`` and ``text``,
     once each; other texts may be among them.  ``runs`` turns texts into hashes, text after text,
     and their number in each; texts link if the Jaccard similarity of their distinct hashes is at
-    least ``threshold``.  Returns ``id`` and ``component`` for every text with a link.
+    least ``threshold``.  With ``short`` texts, of up to some hundred runs, sketches rule out most
+    pairs before any text moves.  Returns ``id`` and ``component`` for every text with a link.
     """
     hubs = bucket_hubs(signed)
     pairs = (hubs.select(F.explode(F.array_distinct(F.array("first", "centre"))).alias("a"), F.col("id").alias("b"))
              .where("a <> b").distinct())
     texts = stored(texts_of(hubs.select("id").distinct()), "texts")
-    links = (pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("right")), "b")
-             .join(texts.select(F.col("id").alias("a"), F.col("text").alias("left")), "a")
+    compared = texts
+    if short:
+        pairs = _may_link(pairs, texts, runs, threshold)
+        compared = _narrowed(texts, pairs.select(F.explode(F.array("a", "b")).alias("id")))
+    links = (pairs.join(compared.select(F.col("id").alias("b"), F.col("text").alias("right")), "b")
+             .join(compared.select(F.col("id").alias("a"), F.col("text").alias("left")), "a")
              .select("a", "b", "left", "right")
              .mapInArrow(lambda batches: _verify(batches, runs, threshold), "a long, b long"))
     merged = connected_components(links)
@@ -307,7 +354,7 @@ def similar_groups(signed: DataFrame, texts_of: Callable[[DataFrame], DataFrame]
            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
            .select("bucket", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
                    "id", "group", "part")
-           .join(texts, "id").select(*key, "id", "group", "part", "text")
+           .join(_narrowed(texts, apart), "id").select(*key, "id", "group", "part", "text")
            .repartition(*key).sortWithinPartitions(*key)
            .mapInArrow(lambda batches: _meet_all(batches, runs, threshold), "a long, b long"))
     return connected_components(merged.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(met))

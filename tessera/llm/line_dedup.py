@@ -55,15 +55,16 @@ def signatures(lines: list[str], size: int, bins: int) -> np.ndarray:
     count = count[count > 0]
     table = np.full(count.size * bins, _EMPTY)
     owner = np.repeat(np.arange(count.size) * bins, count)
-    np.minimum.at(table, owner + (runs % np.uint64(bins)).view(np.int64), runs)
-    table = table.reshape(-1, bins)
-    thin = np.flatnonzero((table == _EMPTY).any(axis=1))
-    part = table[thin]
-    while (gap := part == _EMPTY).any():
-        lent = np.roll(part, -1, axis=1)
-        part = np.where(gap & (lent != _EMPTY), lent * np.uint64(BASE) ^ np.uint64(1), part)
-    table[thin] = part
-    return table
+    # the remainder, by a division that NumPy does for many values at once
+    np.minimum.at(table, owner + (runs - runs // np.uint64(bins) * np.uint64(bins)).view(np.int64), runs)
+    gap = np.flatnonzero(table == _EMPTY)
+    following = np.where(gap % bins == bins - 1, gap - bins + 1, gap + 1)
+    while gap.size:
+        lent = table[following]
+        full = lent != _EMPTY
+        table[gap[full]] = lent[full] * np.uint64(BASE) ^ np.uint64(1)
+        gap, following = gap[~full], following[~full]
+    return table.reshape(-1, bins)
 
 
 def _band_codes(lines: list[str], size: int, bands: int, rows: int) -> np.ndarray:
@@ -115,7 +116,7 @@ def duplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         return (keyed.join(F.broadcast(seen), shared, "left_semi")
                 .select(F.col("line_id").alias("id"), F.col("line").alias("text")).distinct())
 
-    merged = similar_groups(signed, texts_of, lambda found: character_runs(found, size), threshold)
+    merged = similar_groups(signed, texts_of, lambda found: character_runs(found, size), threshold, short=True)
     grouped = (keyed.select("id", "line_no", "line_id")
                .join(merged.select(F.col("id").alias("line_id"), "component"), "line_id", "left")
                .select("id", "line_no", F.coalesce("component", "line_id").alias("group_id")))

@@ -216,6 +216,20 @@ def test_lines_that_resemble_no_other_take_no_disk(spark, documents):
     assert stored() - before < 20 * 20_000
 
 
+def test_sketches_rule_out_pairs_but_no_similar_one(spark):
+    rng = random.Random(8)
+    base = prose(8, 30)
+    texts = [base, "aaaaaaaa", "aaaaaaaaa", "abcde"]
+    texts += ["".join(rng.choice("xyz") if rng.random() < rate else x for x in base) for rate in (0.01, 0.02, 0.03, 0.2, 0.5) for _ in range(8)]
+    runs = lambda found: line_dedup.character_runs(found, 6)
+    bags = [set(runs([text])[0].tolist()) for text in texts]
+    pairs = [(i, j) for j in range(len(texts)) for i in range(j)]
+    similar = {(i, j) for i, j in pairs if len(bags[i] & bags[j]) >= 0.8 * max(len(bags[i] | bags[j]), 1)}
+    found = rows(bucket_links._may_link(spark.createDataFrame(pairs, "a long, b long"),
+                                        spark.createDataFrame(list(enumerate(texts)), "id long, text string"), runs, 0.8), "a", "b")
+    assert similar and similar <= found and len(found) < len(similar) + len(pairs) / 4
+
+
 def test_similar_lines_within_a_template_family_join(documents):
     family = template_family(prose(13, 267), lambda rng: rng.choice("klmnopqrstuvwxyz"), 200, 8, 13)
     texts = {i: "".join(line) for i, line in enumerate(family)}
