@@ -2,7 +2,9 @@
 
 Each stage takes (spark, docs, folder) and returns the documents that go on, with the
 columns it was given, whatever they are called; the last one returns token ids.  ``folder``
-holds the label table that the toxicity and mixing stages use.
+holds the label table that the toxicity and mixing stages use.  Each stage first gives the session
+the library's recommended settings: with Spark's own, up to 10,000 whole texts go to a Python
+worker at once, and its memory grows with their length.
 
 Decisions on copies and shares are made by ``doc_id``.  Documents without one cannot be named by
 any group, so they go on once.  Rows that share an id go on or leave together, but for
@@ -11,11 +13,25 @@ rows with the same text, of which one goes on from the exact stage.  An empty ta
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import bpe, exact_dedup, mixing, queries, toxicity, weighted_minhash
-from tessera.session import work_dir
+from tessera.session import apply_recommended_conf, work_dir
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def _in_small_batches(stage: Stage) -> Stage:
+    """The stage in a session with the recommended settings, which still hold when its result is written."""
+    @functools.wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+        apply_recommended_conf(spark)
+        return stage(spark, docs, folder)
+    return run_stage
 
 
 def _new_name(docs: DataFrame, name: str) -> str:
@@ -32,6 +48,7 @@ def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
             .unionByName(docs.where("doc_id is null")))
 
 
+@_in_small_batches
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with a toxicity score below one half."""
     score = _new_name(docs, "toxicity")
@@ -39,6 +56,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return scores.where(F.col(score) < 0.5).drop(score)
 
 
+@_in_small_batches
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of texts that are equal apart from white space."""
     if not docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
@@ -46,11 +64,13 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     return _only(docs, exact_dedup.exact_duplicates(docs))
 
 
+@_in_small_batches
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-duplicates."""
     return _only(docs, weighted_minhash.near_duplicates(docs))
 
 
+@_in_small_batches
 def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the mix takes them, so that sources meet their target weights."""
     rows = docs.select("doc_id", "source", F.regexp_count(F.coalesce("text", F.lit("")), F.lit(mixing.WORD))
@@ -62,6 +82,7 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
             .select(*docs.columns).unionByName(docs.where("doc_id is null")))
 
 
+@_in_small_batches
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each document."""
     encoded = bpe.encode(docs, queries.tokenizer_file("byte_bpe_multi_50k.tiktoken"))

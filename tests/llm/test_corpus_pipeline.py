@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -14,6 +15,12 @@ def prose(rng, n):
     return " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(n))
 
 
+@pytest.fixture(scope="module")
+def spark(spark):
+    """A session of its own, since the stages change settings."""
+    return spark.newSession()
+
+
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
     rng, path = random.Random(1), str(tmp_path_factory.mktemp("corpus"))
@@ -46,3 +53,16 @@ def test_stages_take_empty_tables(spark, folder):
     docs = spark.createDataFrame([], COLUMNS)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, folder).count() == 0
+
+
+def test_texts_reach_python_in_small_batches(spark):
+    """Ten thousand long texts at a time would not fit in a worker's memory."""
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"rows": pa.array([batch.num_rows], pa.int64())})
+
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    docs = spark.range(0, 6000, 1, 1).selectExpr("id AS doc_id", "'a b' AS text")
+    encoded = corpus_pipeline.encode_documents(spark, docs, "")
+    rows = [r.rows for r in encoded.mapInArrow(sizes, "rows long").collect()]
+    assert sum(rows) == 6000 and max(rows) <= 4096
