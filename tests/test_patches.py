@@ -8,8 +8,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from tessera import schema
 from tessera.operators import patches as P
 from tessera.plans import bundle_jobs, tables
+from tessera.session import apply_recommended_conf
 from tessera.sources import matrix
 
 
@@ -211,3 +213,15 @@ def test_memory_of_a_partial_scatter_matrix():
     assert total == P.PATCH_SIZE
     # the matrix itself is 128 MB
     assert peak < 224 << 20
+
+
+def test_patches_are_stored_in_less_space_than_their_doubles(spark, tmp_path):
+    session, rng = spark.newSession(), np.random.default_rng(1)
+    apply_recommended_conf(session)
+    rows = [(i, (200, 200, 1, "LUM", "cam", None), (200, 200, 1, (rng.integers(0, 256, 40_000) / 255).tolist()))
+            for i in range(4)]
+    kept = P.kept_images(session.createDataFrame(rows, schema.FLOAT_BUNDLE))
+    for name, table in (("weighted", P.weighted_patches(kept)), ("centred", P.centred_patches(kept, P.mean_patch(kept)))):
+        table.coalesce(1).write.parquet(str(tmp_path / name))
+        size = sum(x.stat().st_size for x in (tmp_path / name).glob("*.parquet"))
+        assert size < 0.8 * table.count() * 4096 * 8
